@@ -1,28 +1,38 @@
 """Writing curated tables so that a rerun replaces, never duplicates, its output.
 
 A *versioned table* is a folder holding ``versions/<id>/`` data folders and a
-``_commits/<id>/`` marker per finished write.  A write puts all its data in a
-new version folder and only then adds its commit marker, so readers, which
-take the newest committed version, see either the old table or the new one,
-never a half-written mix.  Nothing is deleted: earlier versions stay until an
-operator removes them.
-
-An *appended table* holds ``batch=<id>/`` folders; each batch is written once,
-and writing a batch id that is already complete is a no-op, which makes
-retried appends idempotent.
+``_commits/<id>.json`` marker per finished write.  A write puts all its data
+in a new version folder and only then publishes its marker (written under a
+hidden name and renamed into place), so readers, which take the newest
+committed version, see either the old table or the new one, never a
+half-written mix.  Nothing is deleted: earlier versions stay until an operator
+removes them.
+
+An *appended table* holds ``batch=<id>/attempt=<a>/`` folders.  A batch counts
+as written once one of its attempts has a marker ``_batches/<id>/<a>.json``;
+writing a batch that is already complete is a no-op, which makes retried
+appends idempotent, and readers only see attempts with a marker.
+
+Markers are tiny files written through the Hadoop FileSystem API, so a
+commit costs no Spark job; row counts are observed while the data is written.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def _jvm(spark: SparkSession):
+    return spark.sparkContext._jvm
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
+    jvm = _jvm(spark)
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
@@ -32,9 +42,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def _list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith((".", "_"))
+    )
+
+
+def _publish(spark: SparkSession, folder: str, name: str, payload: dict) -> None:
+    """Write a small JSON file under a hidden name, then rename it into place."""
+    fs, dir_path = _fs(spark, folder)
+    fs.mkdirs(dir_path)
+    jvm = _jvm(spark)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(json.dumps(payload).encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")):
+        raise OSError(f"could not publish {folder}/{name}")
+
+
+def _read_json(spark: SparkSession, path: str) -> dict:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        text = _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
 
 
 def new_version_id() -> str:
@@ -42,6 +79,15 @@ def new_version_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+def _write_observed(df: DataFrame, path: str, partition_by: list[str] | None) -> int:
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(obs.get["rows"])
+
+
 def commit_table(
     df: DataFrame,
     table_path: str,
@@ -49,40 +95,38 @@ def commit_table(
     sort_within: list[str] | None = None,
     tag: str = "",
 ) -> str:
-    """Write ``df`` as a new version of the table and commit it; returns the version id."""
+    """Write ``df`` as a new version of the table and commit it; returns the version id.
+
+    With ``partition_by`` the rows are written one folder per value and, with
+    ``sort_within``, sorted inside each file.
+    """
     spark = df.sparkSession
     vid = new_version_id()
-    data = df
-    if partition_by:
-        # One task per output folder group, rows sorted inside each file.
-        data = data.repartition(*[F.col(c) for c in partition_by])
-    if sort_within:
-        data = data.sortWithinPartitions(*sort_within)
-    writer = data.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_path}/versions/{vid}")
-    marker = spark.createDataFrame([(vid, tag)], "version string, tag string")
-    marker.coalesce(1).write.mode("errorifexists").json(f"{table_path}/_commits/{vid}")
+    data = df.sortWithinPartitions(*sort_within) if sort_within else df
+    rows = _write_observed(data, f"{table_path}/versions/{vid}", partition_by)
+    _publish(spark, f"{table_path}/_commits", f"{vid}.json", {"version": vid, "tag": tag, "rows": rows})
     return vid
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> DataFrame:
-    """``version, tag`` of every committed version (empty if none)."""
-    if not path_exists(spark, f"{table_path}/_commits"):
-        return spark.createDataFrame([], "version string, tag string")
-    return spark.read.schema("version string, tag string").option("recursiveFileLookup", "true").json(
-        f"{table_path}/_commits"
-    )
+def _commits(spark: SparkSession, table_path: str) -> list[str]:
+    return [n[:-5] for n in _list_names(spark, f"{table_path}/_commits") if n.endswith(".json")]
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
-    row = committed_versions(spark, table_path).agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    versions = _commits(spark, table_path)
+    return versions[-1] if versions else None
+
+
+def commit_info(spark: SparkSession, table_path: str, version: str | None = None) -> dict:
+    """The marker of a committed version (newest by default): version, tag, rows."""
+    vid = version or current_version(spark, table_path)
+    if vid is None:
+        raise FileNotFoundError(f"no committed version under {table_path}")
+    return _read_json(spark, f"{table_path}/_commits/{vid}.json")
 
 
 def has_commit_tagged(spark: SparkSession, table_path: str, tag: str) -> bool:
-    return committed_versions(spark, table_path).filter(F.col("tag") == tag).limit(1).count() > 0
+    return any(commit_info(spark, table_path, v).get("tag") == tag for v in reversed(_commits(spark, table_path)))
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -96,35 +140,40 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
 def append_batch(df: DataFrame, table_path: str, batch_id: str) -> bool:
     """Write ``df`` as batch ``batch_id`` unless that batch is already complete.
 
-    Returns True when it wrote.  Each attempt writes its rows, then its marker
-    ``_batches/<batch>/<attempt>``; a batch counts as written once any attempt
-    has a marker, and readers only see rows of marked attempts, so a crash in
-    the middle leaves nothing visible and the retry writes the batch once.
+    Returns True when it wrote.  Each attempt writes its rows, then its marker;
+    a crash in between leaves rows no reader sees, and the retry writes the
+    batch again under a new attempt.
     """
     spark = df.sparkSession
     if batch_complete(spark, table_path, batch_id):
         return False
     attempt = new_version_id()
-    df.write.mode("errorifexists").parquet(f"{table_path}/batch={batch_id}/attempt={attempt}")
-    marker = spark.createDataFrame([(attempt,)], "attempt string")
-    marker.coalesce(1).write.mode("errorifexists").json(f"{table_path}/_batches/{batch_id}/{attempt}")
+    rows = _write_observed(df, f"{table_path}/batch={batch_id}/attempt={attempt}", None)
+    _publish(spark, f"{table_path}/_batches/{batch_id}", f"{attempt}.json", {"attempt": attempt, "rows": rows})
     return True
 
 
 def batch_complete(spark: SparkSession, table_path: str, batch_id: str) -> bool:
-    base = f"{table_path}/_batches/{batch_id}"
-    if not path_exists(spark, base):
-        return False
-    markers = spark.read.schema("attempt string").option("recursiveFileLookup", "true").json(base)
-    return markers.limit(1).count() > 0
+    return bool(_list_names(spark, f"{table_path}/_batches/{batch_id}"))
+
+
+def complete_attempts(spark: SparkSession, table_path: str) -> list[str]:
+    """Data folders of every complete batch (the first marked attempt of each)."""
+    folders = []
+    for batch in _list_names(spark, f"{table_path}/_batches"):
+        marks = [n[:-5] for n in _list_names(spark, f"{table_path}/_batches/{batch}") if n.endswith(".json")]
+        if marks:
+            folders.append(f"{table_path}/batch={batch}/attempt={marks[0]}")
+    return folders
 
 
 def read_appended(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
     """All complete batches of an appended table."""
-    if not path_exists(spark, f"{table_path}/_batches"):
+    folders = complete_attempts(spark, table_path)
+    if not folders:
         if schema is None:
-            raise FileNotFoundError(f"no batches under {table_path}")
+            raise FileNotFoundError(f"no complete batches under {table_path}")
         return spark.createDataFrame([], schema)
-    done = spark.read.schema("attempt string").option("recursiveFileLookup", "true").json(f"{table_path}/_batches")
-    rows = spark.read.option("basePath", table_path).parquet(f"{table_path}/batch=*/attempt=*")
-    return rows.join(F.broadcast(done), "attempt", "left_semi").drop("attempt", "batch")
+    if schema is not None:
+        return spark.read.schema(schema).parquet(*folders)
+    return spark.read.parquet(*folders)
