@@ -314,3 +314,7 @@ def nightly_report_suite(spark: SparkSession, data_dir: str, out_dir: str | None
     from ledgerlake.plans import nightly
 
     return nightly.nightly_report_suite(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "nightly"))
+
+
+def bank_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.bank_limit_breaches(open_bank(spark, data_dir))
