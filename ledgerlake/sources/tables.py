@@ -58,14 +58,22 @@ class Bank:
     repeated row counts once, and only the needed columns are scanned.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, tables: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        tables: dict[str, DataFrame] | None = None,
+        assume_distinct: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self._raw: dict[str, DataFrame] = dict(tables or {})
+        # Curated tables hold no repeated rows, so reading them needs no dedupe shuffle.
+        self.assume_distinct = assume_distinct
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> "Bank":
-        return cls(spark, "", tables)
+    def from_frames(cls, spark: SparkSession, assume_distinct: bool = False, **tables: DataFrame) -> "Bank":
+        return cls(spark, "", tables, assume_distinct)
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
@@ -78,7 +86,7 @@ class Bank:
         if cols:
             keep = [key] + [c for c in cols if c != key]
             df = df.select(*keep)
-        return distinct_rows(df)
+        return df if self.assume_distinct else distinct_rows(df)
 
     # Short names for the tables most jobs read.
     def ledger(self, *cols: str) -> DataFrame:
@@ -94,7 +102,7 @@ class Bank:
         """A new bundle with some tables replaced; the original is untouched."""
         merged = dict(self._raw)
         merged.update(tables)
-        return Bank(self.spark, self.data_dir, merged)
+        return Bank(self.spark, self.data_dir, merged, self.assume_distinct)
 
 
 def open_bank(spark: SparkSession, data_dir: str) -> Bank:

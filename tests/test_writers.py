@@ -60,3 +60,17 @@ def test_load_rerun_replaces_output(spark, data_root, workdir):
     assert first == second
     loaded = curation.read_split(spark, workdir, "ledger_txn", "loaded").count()
     assert loaded == first["ledger_txn"][4]
+
+
+def test_reports_over_curated_tables_skip_dedupe(spark, data_root, workdir):
+    from ledgerlake.operators import reports
+
+    b = open_bank(spark, os.path.join(data_root, "sf0.001"))
+    curation.load_bank_tables(b, workdir)
+    curated = curation.open_curated(spark, workdir)
+    rows = reports.transactions_with_owner(curated)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan  # no distinct: the load already removed repeats
+    loaded_ledger = curation.read_split(spark, workdir, "ledger_txn", "loaded")
+    assert rows.count() <= loaded_ledger.count()
+    assert rows.select("id").distinct().count() == rows.count()
