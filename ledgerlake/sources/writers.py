@@ -1,7 +1,7 @@
 """Writing curated tables so that a rerun replaces, never duplicates, its output.
 
 A *versioned table* is a folder holding ``versions/<id>/`` data folders and a
-``_commits/<id>.json`` marker per finished write.  A write puts all its data
+``_commits/<id>[~<tag>].json`` marker per finished write.  A write puts all its data
 in a new version folder and only then publishes its marker (written under a
 hidden name and renamed into place), so readers, which take the newest
 committed version, see either the old table or the new one, never a
@@ -94,22 +94,40 @@ def commit_table(
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
     tag: str = "",
+    extra: dict | None = None,
 ) -> str:
     """Write ``df`` as a new version of the table and commit it; returns the version id.
 
     With ``partition_by`` the rows are written one folder per value and, with
-    ``sort_within``, sorted inside each file.
+    ``sort_within``, sorted inside each file.  ``extra`` is stored in the
+    commit marker (small job state such as counters).
     """
     spark = df.sparkSession
     vid = new_version_id()
     data = df.sortWithinPartitions(*sort_within) if sort_within else df
     rows = _write_observed(data, f"{table_path}/versions/{vid}", partition_by)
-    _publish(spark, f"{table_path}/_commits", f"{vid}.json", {"version": vid, "tag": tag, "rows": rows})
+    payload = {"version": vid, "tag": tag, "rows": rows, **(extra or {})}
+    _publish(spark, f"{table_path}/_commits", _marker_name(vid, tag), payload)
     return vid
 
 
+def _marker_name(vid: str, tag: str) -> str:
+    # The tag is part of the name, so one listing answers "was this tag committed?".
+    return f"{vid}~{tag}.json" if tag else f"{vid}.json"
+
+
+def _commit_markers(spark: SparkSession, table_path: str) -> list[tuple[str, str]]:
+    """``(version, tag)`` of every commit, oldest first."""
+    out = []
+    for name in _list_names(spark, f"{table_path}/_commits"):
+        if name.endswith(".json"):
+            vid, _, tag = name[:-5].partition("~")
+            out.append((vid, tag))
+    return out
+
+
 def _commits(spark: SparkSession, table_path: str) -> list[str]:
-    return [n[:-5] for n in _list_names(spark, f"{table_path}/_commits") if n.endswith(".json")]
+    return [vid for vid, _ in _commit_markers(spark, table_path)]
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
@@ -119,14 +137,15 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
 
 def commit_info(spark: SparkSession, table_path: str, version: str | None = None) -> dict:
     """The marker of a committed version (newest by default): version, tag, rows."""
-    vid = version or current_version(spark, table_path)
-    if vid is None:
-        raise FileNotFoundError(f"no committed version under {table_path}")
-    return _read_json(spark, f"{table_path}/_commits/{vid}.json")
+    markers = dict(_commit_markers(spark, table_path))
+    vid = version or (max(markers) if markers else None)
+    if vid is None or vid not in markers:
+        raise FileNotFoundError(f"no committed version {version or ''} under {table_path}")
+    return _read_json(spark, f"{table_path}/_commits/{_marker_name(vid, markers[vid])}")
 
 
 def has_commit_tagged(spark: SparkSession, table_path: str, tag: str) -> bool:
-    return any(commit_info(spark, table_path, v).get("tag") == tag for v in reversed(_commits(spark, table_path)))
+    return any(t == tag for _, t in _commit_markers(spark, table_path))
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -217,67 +217,67 @@ def stream_transfer_posting(
 ) -> DataFrame:
     """Post transfer requests as they arrive; final balances equal one batch posting.
 
-    Each micro-batch posts its valid, not yet posted requests: ledger and audit
-    rows numbered after everything posted so far, and a new version of the
-    balance table.  Invalid requests are quarantined.
+    Streaming deduplication on ``request_id`` (checkpointed state) hands each
+    request to exactly one micro-batch.  A batch posts its valid requests:
+    ledger and audit rows numbered after everything posted before, the posted
+    requests, and a new version of the balance table whose commit marker also
+    records the highest ids used.  A replayed batch sees the same input and the
+    same counters, so it rewrites nothing that is already complete.  Each
+    batch costs work in proportion to its own requests, not to the history.
     """
     stream = table_stream(spark, source_dir, "transfer_request", file_glob).dropDuplicates(["request_id"])
     account_ids = ledger._ids(b, "account", "aid")
     user_ids = ledger._ids(b, "bank_user", "uid")
-    paths = {k: f"{out_dir}/{k}" for k in ("ledger_txn", "audit_log", "quarantine", "balances")}
-    base_ledger = b.raw("ledger_txn").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    base_audit = b.raw("audit_log").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    start_balances = b.accounts("balance").select("id", F.col("balance").cast("decimal(25,2)").alias("balance"))
-
-    def next_start(path: str, base):
-        if not writers.path_exists(spark, f"{path}/_batches"):
-            return base
-        appended = writers.read_appended(spark, path).agg(F.max("id")).scalar()
-        return F.greatest(base, F.coalesce(appended, base))
+    paths = {k: f"{out_dir}/{k}" for k in ("ledger_txn", "audit_log", "quarantine", "posted", "balances")}
+    order = [F.col("requested_at"), F.col("request_id")]
+
+    def counters() -> tuple[int, int]:
+        if writers.current_version(spark, paths["balances"]):
+            info = writers.commit_info(spark, paths["balances"])
+            return info["ledger_max"], info["audit_max"]
+        ledger_max = b.raw("ledger_txn").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        audit_max = b.raw("audit_log").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        return int(ledger_max), int(audit_max)
+
+    def balances_now() -> DataFrame:
+        if writers.current_version(spark, paths["balances"]):
+            return writers.read_table(spark, paths["balances"])
+        return b.accounts("balance").select("id", F.col("balance").cast("decimal(25,2)").alias("balance"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
+        if writers.has_commit_tagged(spark, paths["balances"], tag):
+            return
         checked = (
             batch.join(account_ids.withColumn("f_ok", F.lit(True)), batch.from_account == F.col("aid"), "left").drop("aid")
             .join(account_ids.withColumn("t_ok", F.lit(True)), F.col("to_account") == F.col("aid"), "left").drop("aid")
             .join(user_ids.withColumn("u_ok", F.lit(True)), F.col("initiated_by") == F.col("uid"), "left").drop("uid")
         )
-        valid = checked.filter(F.col("f_ok").isNotNull() & F.col("t_ok").isNotNull() & F.col("u_ok").isNotNull()).select(*batch.columns)
-        if writers.path_exists(spark, f"{paths['ledger_txn']}/_batches"):
-            posted = writers.read_appended(spark, paths["ledger_txn"]).select("request_id")
-            valid = valid.join(posted, "request_id", "left_anti")
-        valid = valid.checkpoint(eager=True)
-        writers.append_batch(checked.filter(F.col("f_ok").isNull() | F.col("t_ok").isNull() | F.col("u_ok").isNull()).select(*batch.columns), paths["quarantine"], tag)
-        if not writers.batch_complete(spark, paths["ledger_txn"], tag):
-            rows = number_after(valid, [F.col("requested_at"), F.col("request_id")], next_start(paths["ledger_txn"], base_ledger), "id")
-            writers.append_batch(
-                rows.select("id", F.col("from_account").alias("account_id"), F.lit(schema.TRANSFER).cast("bigint").alias("type_id"),
-                            "amount", F.col("requested_at").alias("transaction_date"), "request_id"),
-                paths["ledger_txn"], tag,
-            )
-        if not writers.batch_complete(spark, paths["audit_log"], tag):
-            rows = number_after(valid, [F.col("requested_at"), F.col("request_id")], next_start(paths["audit_log"], base_audit), "id")
-            writers.append_batch(
-                rows.select("id", F.col("initiated_by").alias("user_id"), F.lit("TRANSFER").alias("type"), "amount",
-                            F.col("requested_at").alias("transaction_date"), "request_id"),
-                paths["audit_log"], tag,
-            )
-        if not writers.has_commit_tagged(spark, paths["balances"], tag):
-            current = writers.read_table(spark, paths["balances"]) if writers.current_version(spark, paths["balances"]) else start_balances
-            posted_now = writers.read_appended(spark, paths["ledger_txn"]).select("request_id")
-            this_batch = batch.join(posted_now, "request_id", "left_semi")
-            updated = ledger.apply_balance_deltas(current, ledger.request_deltas(this_batch))
-            writers.commit_table(updated, paths["balances"], tag=tag)
+        ok = F.col("f_ok").isNotNull() & F.col("t_ok").isNotNull() & F.col("u_ok").isNotNull()
+        valid = checked.filter(ok).select(*batch.columns).checkpoint(eager=True)
+        n = valid.count()
+        ledger_max, audit_max = counters()
+        writers.append_batch(checked.filter(~ok).select(*batch.columns), paths["quarantine"], tag)
+        rows = number_after(valid, order, ledger_max, "id")
+        writers.append_batch(
+            rows.select("id", F.col("from_account").alias("account_id"), F.lit(schema.TRANSFER).cast("bigint").alias("type_id"),
+                        "amount", F.col("requested_at").alias("transaction_date"), "request_id"),
+            paths["ledger_txn"], tag,
+        )
+        rows = number_after(valid, order, audit_max, "id")
+        writers.append_batch(
+            rows.select("id", F.col("initiated_by").alias("user_id"), F.lit("TRANSFER").alias("type"), "amount",
+                        F.col("requested_at").alias("transaction_date"), "request_id"),
+            paths["audit_log"], tag,
+        )
+        writers.append_batch(valid.select("request_id", "from_account", "to_account"), paths["posted"], tag)
+        updated = ledger.apply_balance_deltas(balances_now(), ledger.request_deltas(valid))
+        writers.commit_table(updated, paths["balances"], tag=tag, extra={"ledger_max": ledger_max + n, "audit_max": audit_max + n})
 
     _run(stream, f"{out_dir}/_checkpoint", handle)
-    posted = writers.read_appended(spark, paths["ledger_txn"], "request_id bigint")
-    named = (
-        b.table("transfer_request", "from_account", "to_account")
-        .join(posted.select("request_id"), "request_id", "left_semi")
-    )
-    accounts_named = named.select(F.col("from_account").alias("id")).unionByName(named.select(F.col("to_account").alias("id"))).distinct()
-    balances = writers.read_table(spark, paths["balances"]) if writers.current_version(spark, paths["balances"]) else start_balances
-    return balances.join(accounts_named, "id", "left_semi").select(F.col("id").alias("account_id"), "balance")
+    posted = writers.read_appended(spark, paths["posted"], "request_id bigint, from_account bigint, to_account bigint")
+    named = posted.select(F.col("from_account").alias("id")).unionByName(posted.select(F.col("to_account").alias("id"))).distinct()
+    return balances_now().join(named, "id", "left_semi").select(F.col("id").alias("account_id"), "balance")
 
 
 def stream_hourly_volume_watermarked(
