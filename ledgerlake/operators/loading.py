@@ -57,5 +57,22 @@ def upsert_by_key(target: DataFrame, rows: DataFrame, key: Column, order: str =
 def upsert_users_by_email(users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Merge a client feed keyed by email, ignoring case and accents (not spaces)."""
     feed = users.distinct()
-    target = existing if existing is not None else feed.limit(0)
+    target = existing if existing is not None else feed.sparkSession.createDataFrame([], feed.schema)
     return upsert_by_key(target, feed, ci_ai("email"))
+
+
+def assign_ids(rows: DataFrame, target: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
+    """Number new rows after the highest ``id_col`` of ``target``, consecutively, in ``order``.
+
+    The highest id is a scalar subquery (one value); the numbering itself is
+    the distributed gap-free row number, never a single-partition sort.
+    """
+    from ledgerlake.operators.sequence import number_after
+
+    start = target.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    return number_after(rows.drop(id_col) if id_col in rows.columns else rows, order, start, id_col)
+
+
+def insert_rows(target: DataFrame, rows: DataFrame, table: str, now: Column | None = None) -> DataFrame:
+    """A multi-row insert with a column list: defaults for omitted columns, then appended."""
+    return target.unionByName(apply_defaults(rows, table, now))
