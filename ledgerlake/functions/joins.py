@@ -1,0 +1,23 @@
+"""Join helpers that broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this estimated size are shipped to every task.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and column pruning); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def lookup(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` hinted for broadcast if its estimated size is under ``limit_bytes``.
+
+    Above the limit the hint is left off and Spark plans a shuffle join, so a
+    lookup that grows with the data never has to fit in one task's memory.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df

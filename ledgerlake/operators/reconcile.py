@@ -3,8 +3,8 @@
 The bank's rules say each transaction has a type-specific detail row, each
 operation an audit row, each card a current country rate and each account a
 stock value that follows its positions.  These jobs show where the data
-disagrees.  Fixed lookups (countries, quotes) are broadcast: they have the same
-rows at every scale.
+disagrees.  Lookups (countries, quotes) are broadcast when their estimated size
+is small, which holds for these fixed tables, and shuffle-joined otherwise.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schema
+from ledgerlake.functions.joins import lookup
 from ledgerlake.functions.text import normal_type
 from ledgerlake.sources.tables import Bank, known_types
 
@@ -112,7 +113,7 @@ def card_current_rates(b: Bank) -> DataFrame:
         F.col("id").alias("country_id"), F.col("withdrawal_rate").alias("current_rate")
     )
     cards = b.table("bank_card", "account_id", "country_id", "transaction_country_rate")
-    return cards.join(F.broadcast(countries), "country_id", "left").select(
+    return cards.join(lookup(countries), "country_id", "left").select(
         F.col("id").alias("card_id"),
         "account_id",
         "country_id",
@@ -182,7 +183,7 @@ def _quotes(b: Bank) -> DataFrame:
 def _position_values(b: Bank) -> DataFrame:
     """Positions on known stocks with their value at the current quote, in cents."""
     pos = b.table("portfolio", "account_id", "stock_market_id", "nb_shares")
-    return pos.join(F.broadcast(_quotes(b)), "stock_market_id").withColumn(
+    return pos.join(lookup(_quotes(b)), "stock_market_id").withColumn(
         "value", F.round(F.col("nb_shares") * F.col("q_price"), 2).cast("decimal(25,2)")
     )
 
@@ -221,7 +222,7 @@ def refreshed_stock_values(b: Bank) -> DataFrame:
 def refreshed_portfolio(b: Bank) -> DataFrame:
     """Positions with name and price copied from the current quote and the total recomputed."""
     pos = b.table("portfolio", "account_id", "stock_market_id", "stock_name", "unit_value", "nb_shares", "total_stock_value")
-    joined = pos.join(F.broadcast(_quotes(b)), "stock_market_id")
+    joined = pos.join(lookup(_quotes(b)), "stock_market_id")
     total = F.round(F.col("nb_shares") * F.col("q_price"), 2).cast("decimal(25,2)")
     return joined.select(
         "id",
