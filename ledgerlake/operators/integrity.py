@@ -159,6 +159,52 @@ def check_column_bounds(b: Bank) -> DataFrame:
     return _union(frames).distinct()
 
 
+def row_rule_violations(b: Bank) -> DataFrame:
+    """Rules that look at one row at a time, all evaluated in a single scan per table.
+
+    Not-null, text size, the sex domain and the fixed transaction types are
+    flags on the same row, so each table is read once for all of them.
+    """
+    frames = []
+    for table in schema.TABLES:
+        key = schema.key_column(table)
+        flags = [
+            F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name")))
+            for c in schema.required_columns(table)
+        ]
+        flags += [
+            F.when(F.char_length(c) > size, F.struct(F.lit("too_long").alias("rule"), F.lit(c).alias("column_name")))
+            for c, size in schema.TEXT_SIZES.get(table, {}).items()
+        ]
+        if table == "bank_user":
+            bad_sex = F.col("sex").isNotNull() & ~ci_ai("sex").isin(*schema.SEX_VALUES)
+            flags.append(F.when(bad_sex, F.struct(F.lit("domain").alias("rule"), F.lit("sex").alias("column_name"))))
+        for child, col, parent in schema.FOREIGN_KEYS:
+            if child == table and parent == "transaction_type":
+                unknown = F.col(col).isNotNull() & ~F.col(col).isin(*schema.TRANSACTION_TYPES)
+                flags.append(F.when(unknown, F.struct(F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"))))
+        found = F.filter(F.array(*flags), lambda x: x.isNotNull())
+        frames.append(
+            b.raw(table)
+            .select(F.col(key).cast("bigint").alias("row_id"), F.explode(found).alias("v"))
+            .select(F.lit(table).alias("table_name"), F.col("v.rule").alias("rule"), F.col("v.column_name").alias("column_name"), "row_id")
+        )
+    return _union(frames)
+
+
+def _reference_violations(b: Bank) -> DataFrame:
+    """Foreign keys that need a parent table (the fixed types are row rules)."""
+    frames = []
+    for table, col, parent in schema.FOREIGN_KEYS:
+        if parent == "transaction_type":
+            continue
+        key = schema.key_column(table)
+        refs = b.raw(table).select(F.col(key).alias("row_id"), F.col(col).alias("pid")).filter(F.col("pid").isNotNull())
+        orphans = refs.join(_parent_ids(b, parent), "pid", "left_anti")
+        frames.append(_violations(orphans, table, "foreign_key", col, "row_id"))
+    return _union(frames)
+
+
 def validate_bank_tables(b: Bank) -> DataFrame:
     """Every integrity rule over all tables as one set of violations."""
     conflicts = (
@@ -166,11 +212,9 @@ def validate_bank_tables(b: Bank) -> DataFrame:
     )
     return _union(
         [
-            check_not_null(b),
+            row_rule_violations(b),
             check_unique(b),
-            check_foreign_keys(b),
-            check_domains(b),
-            check_column_bounds(b).select(*VIOLATION_COLUMNS),
+            _reference_violations(b),
             conflicts,
         ]
     ).distinct()
