@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schema
@@ -26,15 +26,15 @@ def distinct_requests(b: Bank) -> DataFrame:
     return b.table("transfer_request", "from_account", "to_account", "amount", "initiated_by", "requested_at")
 
 
-def _ids(b: Bank, table: str, alias: str) -> DataFrame:
+def key_ids(b: Bank, table: str, alias: str) -> DataFrame:
     return b.raw(table).select(F.col(schema.key_column(table)).alias(alias)).distinct()
 
 
 def request_reasons(b: Bank) -> DataFrame:
     """Distinct requests with a flag per refusal reason."""
     req = distinct_requests(b)
-    accounts = _ids(b, "account", "aid")
-    users = _ids(b, "bank_user", "uid")
+    accounts = key_ids(b, "account", "aid")
+    users = key_ids(b, "bank_user", "uid")
     flagged = (
         req.join(accounts.withColumn("from_ok", F.lit(True)), req.from_account == F.col("aid"), "left")
         .drop("aid")
@@ -52,8 +52,8 @@ def request_reasons(b: Bank) -> DataFrame:
 def valid_requests(b: Bank) -> DataFrame:
     """Distinct requests whose accounts and initiator exist."""
     req = distinct_requests(b)
-    accounts = _ids(b, "account", "aid")
-    users = _ids(b, "bank_user", "uid")
+    accounts = key_ids(b, "account", "aid")
+    users = key_ids(b, "bank_user", "uid")
     return (
         req.join(accounts, req.from_account == accounts.aid, "left_semi")
         .join(accounts, F.col("to_account") == accounts.aid, "left_semi")
@@ -148,7 +148,7 @@ def new_audit_rows(b: Bank, requests: DataFrame) -> DataFrame:
     return number_after(requests, _request_order(), start, "id").select(
         "id",
         F.col("initiated_by").alias("user_id"),
-        F.upper(F.lit("transfer")).alias("type"),
+        F.lit("TRANSFER").alias("type"),
         "amount",
         F.col("requested_at").alias("transaction_date"),
         "request_id",
@@ -242,25 +242,20 @@ def serial_transfer_approval(b: Bank, max_rounds: int | None = None) -> DataFram
             F.when(F.col("self_transfer"), F.lit(True))
             .otherwise(before_c - F.col("amount_c") >= -F.col("limit_c"))
             .alias("decision"),
+            F.col("approved").alias("previous"),
             before_c.alias("before_c"),
             "amount_c",
             "self_transfer",
         ).checkpoint(eager=True)
-        updated = legs.drop("approved").join(
-            debit.select("request_id", F.col("decision").alias("approved")), "request_id"
-        ).checkpoint(eager=True)
-        changed = (
-            updated.filter(F.col("leg") == 0)
-            .select("request_id", F.col("approved").alias("new"))
-            .join(legs.filter(F.col("leg") == 0).select("request_id", F.col("approved").alias("old")), "request_id")
-            .filter(F.col("new") != F.col("old"))
-            .count()
-        )
-        legs = updated
+        changed = debit.filter(F.col("decision") != F.col("previous")).limit(1).count()
         if n_requests is None:
             n_requests = debit.count()
         if changed == 0 or rounds > n_requests or (max_rounds and rounds >= max_rounds):
             break
+        # Both legs of a request move money only if its debit is approved.
+        legs = legs.drop("approved").join(
+            debit.select("request_id", F.col("decision").alias("approved")), "request_id"
+        ).checkpoint(eager=True)
     after = (
         F.when(F.col("decision") & ~F.col("self_transfer"), F.col("before_c") - F.col("amount_c"))
         .otherwise(F.col("before_c"))

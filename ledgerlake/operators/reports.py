@@ -20,7 +20,6 @@ from ledgerlake.functions.text import normal_type, strip_ws
 from ledgerlake.operators.common import (
     account_owners,
     month_text,
-    owned_ledger,
     rank_desc,
     rank_from_histogram,
     type_name,

@@ -119,7 +119,7 @@ def stream_client_monthly_totals(
     state and emits, per micro-batch, the groups that changed; each batch
     commits a new version of the totals table with those groups replaced.
     """
-    owners = ledger._ids(b, "bank_user", "user_id")
+    owners = ledger.key_ids(b, "bank_user", "user_id")
     acct = b.accounts("owner").select(F.col("id").alias("account_id"), F.col("owner").alias("user_id")).join(
         owners, "user_id", "left_semi"
     )
@@ -163,7 +163,7 @@ def stream_withdrawal_outliers(
     folder, merged per micro-batch; only clients with new withdrawals are
     re-scored, and the alert table is replaced by a new committed version.
     """
-    owners = ledger._ids(b, "bank_user", "user_id")
+    owners = ledger.key_ids(b, "bank_user", "user_id")
     acct = b.accounts("owner").select(F.col("id").alias("account_id"), F.col("owner").alias("user_id")).join(
         owners, "user_id", "left_semi"
     )
@@ -226,8 +226,8 @@ def stream_transfer_posting(
     batch costs work in proportion to its own requests, not to the history.
     """
     stream = table_stream(spark, source_dir, "transfer_request", file_glob).dropDuplicates(["request_id"])
-    account_ids = ledger._ids(b, "account", "aid")
-    user_ids = ledger._ids(b, "bank_user", "uid")
+    account_ids = ledger.key_ids(b, "account", "aid")
+    user_ids = ledger.key_ids(b, "bank_user", "uid")
     paths = {k: f"{out_dir}/{k}" for k in ("ledger_txn", "audit_log", "quarantine", "posted", "balances")}
     order = [F.col("requested_at"), F.col("request_id")]
 

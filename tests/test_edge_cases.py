@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from builders import T0, account, bank, money, request, txn, user
+from builders import account, bank, money, request, txn, user
 from ledgerlake.operators import fraud, integrity, ledger, loading, reports
 from ledgerlake.functions.text import ci_ai
 

@@ -2,7 +2,6 @@
 
 import os
 import random
-from decimal import Decimal
 
 import duckdb
 from hypothesis import given, settings
