@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schema
 from ledgerlake.functions.joins import lookup
 from ledgerlake.functions.text import normal_type
+from ledgerlake.operators.sequence import running_aggregate
 from ledgerlake.sources.tables import Bank, known_types
 
 W, D, T = schema.WITHDRAWAL, schema.DEPOSIT, schema.TRANSFER
@@ -132,7 +133,8 @@ def audit_reconciliation(b: Bank) -> DataFrame:
     """Pair ledger rows with audit rows on type, amount and time; report the rest.
 
     Audit rows carry no transaction id, so within each (type, amount, time)
-    group the k-th ledger row by id pairs with the k-th audit row by id.
+    group the k-th ledger row by id pairs with the k-th audit row by id; the
+    pair then joins on (type, amount, time, k), which is nearly unique.
     """
     type_col = None
     for tid, name in AUDIT_TYPE_NAMES.items():
@@ -153,9 +155,8 @@ def audit_reconciliation(b: Bank) -> DataFrame:
         F.col("user_id").alias("initiator_id"),
     )
     keys = ["type", "amount", "transaction_date"]
-    # Groups are one exact type, amount and second: a few rows each.
-    ledger = ledger.withColumn("k", F.row_number().over(Window.partitionBy(*keys).orderBy("transaction_id")))
-    audit = audit.withColumn("k", F.row_number().over(Window.partitionBy(*keys).orderBy("audit_id")))
+    ledger = _rank_within(ledger, keys, "transaction_id")
+    audit = _rank_within(audit, keys, "audit_id")
     cond = [ledger[c] == audit[c] for c in keys + ["k"]]
     joined = ledger.join(audit, cond, "full_outer")
     matched = F.col("transaction_id").isNotNull() & F.col("audit_id").isNotNull()
@@ -172,6 +173,18 @@ def audit_reconciliation(b: Bank) -> DataFrame:
     )
 
 
+def _rank_within(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """``k``: 1, 2, ... within each group of equal ``keys``, in ``order``.
+
+    A running count over the range-partitioned group key, so even a group
+    holding a large share of all rows (many identical operations in one
+    second) is numbered by many tasks rather than one window partition.
+    """
+    group = F.to_json(F.struct(*[F.col(c) for c in keys]))
+    counted = df.withColumn("_group", group).withColumn("_one", F.lit(1).cast("bigint"))
+    return running_aggregate(counted, [order], "_one", "k", key="_group").drop("_group", "_one")
+
+
 def _quotes(b: Bank) -> DataFrame:
     return b.table("stock_market", "stock_name", "unit_value").select(
         F.col("id").alias("stock_market_id"),
