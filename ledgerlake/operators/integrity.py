@@ -114,15 +114,37 @@ def _parent_ids(b: Bank, parent: str) -> DataFrame:
     return b.raw(parent).select(F.col(schema.key_column(parent)).alias("pid")).distinct()
 
 
-def check_foreign_keys(b: Bank) -> DataFrame:
-    """References to rows that do not exist; a NULL reference passes."""
-    frames = []
+def _orphans(b: Bank, include_types: bool) -> DataFrame:
+    """References to missing parents, one anti-join per parent table.
+
+    All references to the same parent are stacked first, so the parent's keys
+    are shuffled once however many columns point at it.
+    """
+    by_parent: dict[str, list[DataFrame]] = {}
     for table, col, parent in schema.FOREIGN_KEYS:
+        if parent == "transaction_type" and not include_types:
+            continue
         key = schema.key_column(table)
-        refs = b.raw(table).select(F.col(key).alias("row_id"), F.col(col).alias("pid")).filter(F.col("pid").isNotNull())
-        orphans = refs.join(_parent_ids(b, parent), "pid", "left_anti")
-        frames.append(_violations(orphans, table, "foreign_key", col, "row_id"))
-    return _union(frames).distinct()
+        by_parent.setdefault(parent, []).append(
+            b.raw(table)
+            .select(
+                F.lit(table).alias("table_name"),
+                F.lit(col).alias("column_name"),
+                F.col(key).cast("bigint").alias("row_id"),
+                F.col(col).alias("pid"),
+            )
+            .filter(F.col("pid").isNotNull())
+        )
+    frames = []
+    for parent, refs in by_parent.items():
+        missing = _union(refs).join(_parent_ids(b, parent), "pid", "left_anti")
+        frames.append(missing.select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id"))
+    return _union(frames)
+
+
+def check_foreign_keys(b: Bank) -> DataFrame:
+    """References to rows that do not exist; a NULL reference passes."""
+    return _orphans(b, include_types=True).distinct()
 
 
 def check_domains(b: Bank) -> DataFrame:
@@ -194,15 +216,7 @@ def row_rule_violations(b: Bank) -> DataFrame:
 
 def _reference_violations(b: Bank) -> DataFrame:
     """Foreign keys that need a parent table (the fixed types are row rules)."""
-    frames = []
-    for table, col, parent in schema.FOREIGN_KEYS:
-        if parent == "transaction_type":
-            continue
-        key = schema.key_column(table)
-        refs = b.raw(table).select(F.col(key).alias("row_id"), F.col(col).alias("pid")).filter(F.col("pid").isNotNull())
-        orphans = refs.join(_parent_ids(b, parent), "pid", "left_anti")
-        frames.append(_violations(orphans, table, "foreign_key", col, "row_id"))
-    return _union(frames)
+    return _orphans(b, include_types=False)
 
 
 def validate_bank_tables(b: Bank) -> DataFrame:
