@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schema
 from ledgerlake.functions.joins import lookup
 from ledgerlake.functions.money import dec, idiv, mean_half_up, money_text, pct_change_half_up
-from ledgerlake.functions.text import normal_type, strip_ws
+from ledgerlake.functions.text import strip_ws
 from ledgerlake.operators.common import (
     account_owners,
     month_text,
@@ -567,10 +567,3 @@ def transfer_pair_summary(b: Bank) -> DataFrame:
             F.max("transaction_date").alias("last_date"),
         )
     )
-
-
-def audit_types(b: Bank) -> DataFrame:
-    """Audit rows with their operation type normalised."""
-    return b.table("audit_log", "user_id", "type", "amount", "transaction_date").withColumn(
-        "type", normal_type("type")
-    )

@@ -234,3 +234,11 @@ def test_collation_equality(spark):
     df = spark.createDataFrame([("Émile",), ("emile",), ("emile ",)], "s string")
     keys = df.select(ci_ai("s").alias("k")).distinct().count()
     assert keys == 2
+
+
+def test_balances_of_listed_accounts(spark):
+    b = bank(spark, bank_user=[user(1)], account=[account(1, 1, balance=5), account(1, 1, balance=5), account(3, 1, balance=7)])
+    ids = spark.createDataFrame([(1,), (1,), (3,), (99,)], "id bigint")
+    got = sorted(rows(reports.account_balances_of(b, ids), "id", "balance"))
+    assert got == [(1, money(5)), (3, money(7))]  # repeats once, unknown ids give nothing
+    assert sorted(rows(reports.account_balances(b, ids=(1, 3, 99)), "id")) == [(1,), (3,)]
