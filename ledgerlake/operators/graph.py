@@ -35,13 +35,16 @@ def transfer_edges(b: Bank) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``vertex, component`` where component is the smallest vertex id reachable."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``vertex, component`` where component is the smallest vertex id reachable.
+
+    Runs until a round changes no label, so components are always whole.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = edges.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("label"))
     labels = labels.select("vertex", F.least("vertex", "label").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         spread = edges.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), "label"
         )
@@ -58,8 +61,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         )
         labels = shortcut
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def transfer_graph_components(b: Bank) -> DataFrame:
