@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontaminate, lines, mixing, quality, simhash, toxicity
+from ledgerlake.llm import decontaminate, lines, mixing, neighbours, passages, quality, simhash, toxicity
 from ledgerlake.llm.texts import held_out, read_table
 
 
@@ -84,3 +84,14 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a training mix as large as the corpus, once for each epoch they are read in."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.mix_to_weights(docs, mixture_levels(), MIX_WEIGHTS).drop("text")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that occur in more than one document, also with small changes."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
