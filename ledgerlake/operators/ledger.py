@@ -219,7 +219,7 @@ def overdraft_breaches(b: Bank) -> DataFrame:
     )
 
 
-def serial_transfer_approval(b: Bank, max_rounds: int | None = None) -> DataFrame:
+def serial_transfer_approval(b: Bank) -> DataFrame:
     """Approve or refuse requests one at a time in order, keeping every source above its overdraft limit.
 
     A decision depends on every earlier approved request.  The serial answer
@@ -230,10 +230,7 @@ def serial_transfer_approval(b: Bank, max_rounds: int | None = None) -> DataFram
     distributed running sum; rounds stop when no decision changes.
     """
     legs = _legs(valid_requests(b)).withColumn("approved", F.lit(True))
-    n_requests = None
-    rounds = 0
     while True:
-        rounds += 1
         run = _with_running_balance(b, legs, "approved")
         # Balance before this request's leg = after the leg minus its own applied delta.
         before_c = F.col("after_c") - F.col("delta_c")
@@ -248,9 +245,7 @@ def serial_transfer_approval(b: Bank, max_rounds: int | None = None) -> DataFram
             "self_transfer",
         ).checkpoint(eager=True)
         changed = debit.filter(F.col("decision") != F.col("previous")).limit(1).count()
-        if n_requests is None:
-            n_requests = debit.count()
-        if changed == 0 or rounds > n_requests or (max_rounds and rounds >= max_rounds):
+        if changed == 0:
             break
         # Both legs of a request move money only if its debit is approved.
         legs = legs.drop("approved").join(

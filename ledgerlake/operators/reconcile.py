@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schema
-from ledgerlake.functions.joins import lookup
 from ledgerlake.functions.text import normal_type
 from ledgerlake.operators.sequence import running_aggregate
 from ledgerlake.sources.tables import Bank, known_types
@@ -114,7 +113,7 @@ def card_current_rates(b: Bank) -> DataFrame:
         F.col("id").alias("country_id"), F.col("withdrawal_rate").alias("current_rate")
     )
     cards = b.table("bank_card", "account_id", "country_id", "transaction_country_rate")
-    return cards.join(lookup(countries), "country_id", "left").select(
+    return cards.join(countries, "country_id", "left").select(
         F.col("id").alias("card_id"),
         "account_id",
         "country_id",
@@ -180,7 +179,8 @@ def _rank_within(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     holding a large share of all rows (many identical operations in one
     second) is numbered by many tasks rather than one window partition.
     """
-    group = F.to_json(F.struct(*[F.col(c) for c in keys]))
+    # As text a time keeps its microseconds, which JSON would cut off.
+    group = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in keys]))
     counted = df.withColumn("_group", group).withColumn("_one", F.lit(1).cast("bigint"))
     return running_aggregate(counted, [order], "_one", "k", key="_group").drop("_group", "_one")
 
@@ -196,7 +196,7 @@ def _quotes(b: Bank) -> DataFrame:
 def _position_values(b: Bank) -> DataFrame:
     """Positions on known stocks with their value at the current quote, in cents."""
     pos = b.table("portfolio", "account_id", "stock_market_id", "nb_shares")
-    return pos.join(lookup(_quotes(b)), "stock_market_id").withColumn(
+    return pos.join(_quotes(b), "stock_market_id").withColumn(
         "value", F.round(F.col("nb_shares") * F.col("q_price"), 2).cast("decimal(25,2)")
     )
 
@@ -235,7 +235,7 @@ def refreshed_stock_values(b: Bank) -> DataFrame:
 def refreshed_portfolio(b: Bank) -> DataFrame:
     """Positions with name and price copied from the current quote and the total recomputed."""
     pos = b.table("portfolio", "account_id", "stock_market_id", "stock_name", "unit_value", "nb_shares", "total_stock_value")
-    joined = pos.join(lookup(_quotes(b)), "stock_market_id")
+    joined = pos.join(_quotes(b), "stock_market_id")
     total = F.round(F.col("nb_shares") * F.col("q_price"), 2).cast("decimal(25,2)")
     return joined.select(
         "id",
@@ -251,3 +251,57 @@ def refreshed_portfolio(b: Bank) -> DataFrame:
             | (F.col("total_stock_value") != total)
         ).alias("changed"),
     )
+
+
+def transfer_detail_recipient_mismatch(b: Bank) -> DataFrame:
+    """Transfer details whose recipient is no known client, or the sender.
+
+    An account that doesn't exist has no sender, so only its recipient can be wrong.
+    """
+    details = b.table("transfer", "transaction_id", "amount", "user_destination_id").select(
+        F.col("id").alias("transfer_id"),
+        "transaction_id",
+        F.col("amount").alias("detail_amount"),
+        F.col("user_destination_id").alias("recipient_id"),
+    )
+    ledger = b.ledger("account_id", "type_id", "amount").filter(F.col("type_id") == T).select(
+        F.col("id").alias("transaction_id"), "account_id", F.col("amount").alias("ledger_amount")
+    )
+    senders = b.accounts("owner").select(F.col("id").alias("account_id"), F.col("owner").alias("sender_id"))
+    clients = b.raw("bank_user").select(F.col("id").alias("recipient_id"), F.lit(True).alias("known")).distinct()
+    joined = details.join(ledger, "transaction_id").join(senders, "account_id", "left").join(clients, "recipient_id", "left")
+    reason = F.when(F.col("known").isNull(), F.lit("UNKNOWN_RECIPIENT")).when(
+        F.col("recipient_id") == F.col("sender_id"), F.lit("SELF")
+    )
+    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "transfer_id", "transaction_id", "sender_id", "recipient_id", "ledger_amount", "detail_amount", "reason"
+    )
+
+
+def cards_over_limit(b: Bank) -> DataFrame:
+    """Every card of a known account, and which of its limits exceed the account's.
+
+    The account's transfer limit bounds deposits and payments, for which it has
+    no limit of its own.
+    """
+    cards = b.table("bank_card", "account_id", "type", "deposit_limit", "withdrawal_limit", "payment_limit")
+    limits = b.accounts("withdrawal_limit", "transfer_limit").select(
+        F.col("id").alias("account_id"),
+        F.col("withdrawal_limit").alias("most_withdrawn"),
+        F.col("transfer_limit").alias("most_moved"),
+    )
+    return cards.join(limits, "account_id").select(
+        F.col("id").alias("card_id"),
+        "account_id",
+        normal_type("type").alias("card_type"),
+        (F.col("deposit_limit") > F.col("most_moved")).alias("deposit"),
+        (F.col("withdrawal_limit") > F.col("most_withdrawn")).alias("withdrawal"),
+        (F.col("payment_limit") > F.col("most_moved")).alias("payment"),
+    )
+
+
+def card_limit_counts(cards: DataFrame) -> DataFrame:
+    """Per card type, how many cards exceed each limit and any limit."""
+    over = {k: F.count_if(F.coalesce(F.col(k), F.lit(False))).alias(f"{k}_over") for k in ("deposit", "withdrawal", "payment")}
+    any_over = F.count_if(F.coalesce(F.greatest("deposit", "withdrawal", "payment"), F.lit(False)))
+    return cards.groupBy("card_type").agg(F.count(F.lit(1)).alias("cards"), *over.values(), any_over.alias("cards_over"))

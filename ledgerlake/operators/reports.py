@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schema
-from ledgerlake.functions.joins import lookup
 from ledgerlake.functions.money import dec, idiv, mean_half_up, money_text, pct_change_half_up
 from ledgerlake.functions.text import strip_ws
 from ledgerlake.operators.common import (
@@ -324,7 +323,7 @@ def volume_by_bank_currency(b: Bank) -> DataFrame:
     banks = b.table("bank", "currency").select(F.col("id").alias("bank_id"), F.upper(strip_ws("currency")).alias("currency"))
     return (
         per_account.join(acct, "account_id")
-        .join(lookup(banks), "bank_id")
+        .join(banks, "bank_id")
         .groupBy("currency", "month", "type_id")
         .agg(
             F.sum("c").cast("bigint").alias("txn_count"),

@@ -318,3 +318,15 @@ def nightly_report_suite(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def bank_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.bank_limit_breaches(open_bank(spark, data_dir))
+
+
+def transfer_detail_recipient_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.transfer_detail_recipient_mismatch(open_bank(spark, data_dir))
+
+
+def card_limit_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return curation.card_limit_review(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "card-limits"))
+
+
+def write_accounts_by_owner(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return curation.write_accounts_by_owner(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "accounts"))

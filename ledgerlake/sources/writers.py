@@ -37,6 +37,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
@@ -143,9 +148,19 @@ def has_commit_tagged(spark: SparkSession, table_path: str, tag: str) -> bool:
     return any(t == tag for _, t in _commit_markers(spark, table_path))
 
 
-def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest committed version of a versioned table."""
-    vid = current_version(spark, table_path)
+def version_before(spark: SparkSession, table_path: str, tag: str) -> str | None:
+    """The last version committed before the one tagged ``tag``, or the newest if there is none."""
+    earlier = None
+    for vid, own in _commit_markers(spark, table_path):
+        if own == tag:
+            break
+        earlier = vid
+    return earlier
+
+
+def read_table(spark: SparkSession, table_path: str, version: str | None = None) -> DataFrame:
+    """A committed version of a versioned table, by default the newest."""
+    vid = version or current_version(spark, table_path)
     if vid is None:
         raise FileNotFoundError(f"no committed version under {table_path}")
     return spark.read.parquet(f"{table_path}/versions/{vid}")
@@ -171,10 +186,12 @@ def batch_complete(spark: SparkSession, table_path: str, batch_id: str) -> bool:
     return bool(_list_names(spark, f"{table_path}/_batches/{batch_id}"))
 
 
-def complete_attempts(spark: SparkSession, table_path: str) -> list[str]:
-    """Data folders of every complete batch (the first marked attempt of each)."""
+def complete_attempts(spark: SparkSession, table_path: str, without: str | None = None) -> list[str]:
+    """Data folders of every complete batch but ``without`` (the first marked attempt of each)."""
     folders = []
     for batch in _list_names(spark, f"{table_path}/_batches"):
+        if batch == without:
+            continue
         marks = [n[:-5] for n in _list_names(spark, f"{table_path}/_batches/{batch}") if n.endswith(".json")]
         if marks:
             folders.append(f"{table_path}/batch={batch}/attempt={marks[0]}")

@@ -27,13 +27,18 @@ from ledgerlake.sources.tables import Bank
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of one table landing in ``source_dir``, with its declared schema."""
-    return (
-        spark.readStream.schema(schema.struct(table))
-        .option("pathGlobFilter", file_glob or f"{table}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """Stream one table's files, with its declared schema.
+
+    The table is ``<source_dir>/<table>.parquet``: a folder, whose part files
+    are streamed as they land, or a single file.  With ``file_glob`` it is all
+    files of ``source_dir`` with such a name.
+    """
+    reader = spark.readStream.schema(schema.struct(table)).option("maxFilesPerTrigger", files_per_batch)
+    folder = f"{source_dir}/{table}.parquet"
+    if not file_glob and writers.is_folder(spark, folder):
+        return reader.parquet(folder)
+    # Spark streams folders only, so a single file is picked by name in its folder.
+    return reader.option("pathGlobFilter", file_glob or f"{table}.parquet").parquet(source_dir)
 
 
 def _run(query_df: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:

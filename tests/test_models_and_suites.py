@@ -50,10 +50,16 @@ def test_incremental_totals_any_slicing_and_replay(spark, data_root, workdir):
     five = {tuple(r) for r in curation.incremental_client_totals(b, other, slices=5).collect()}
     assert two == five
     # A slice merged again after a stop is recognised and skipped.
-    slice_id, lo, hi = curation.id_slices(b, 5)[2]
-    assert not curation.merge_slice(b, other, slice_id, lo, hi)
+    lo, hi = curation.id_slices(b, 5)[2]
+    assert not curation.merge_slice(b, other, lo, hi)
     again = {tuple(r) for r in writers.read_table(spark, f"{other}/client_totals").collect()}
     assert again == five
+    # Another slicing in the same folder, after the ledger has grown, adds only what is new.
+    ledger = b.raw("ledger_txn")
+    middle = ledger.approxQuantile("id", [0.4], 0.01)[0]
+    grown = new_run_dir(spark, "totals")
+    curation.incremental_client_totals(b.with_tables(ledger_txn=ledger.filter(ledger.id <= middle)), grown, slices=2)
+    assert {tuple(r) for r in curation.incremental_client_totals(b, grown, slices=5).collect()} == five
 
 
 def test_nightly_suite_writes_each_report(spark, data_root, workdir):

@@ -63,15 +63,3 @@ def test_running_flow_has_no_window_over_accounts(spark, sample):
     # The only windows run over the carry table, one row per partition.
     assert windows and all("account_id" not in line and "_part" in line for line in windows)
 
-
-def test_lookup_broadcasts_only_small_sides(spark, sample):
-    from ledgerlake.functions import joins
-    from ledgerlake.sources.tables import open_bank
-
-    b = open_bank(spark, sample)
-    small = b.table("country", "withdrawal_rate")
-    assert joins.estimated_bytes(small) < joins.BROADCAST_LIMIT_BYTES
-    hinted = joins.lookup(small)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    plain = joins.lookup(b.raw("ledger_txn"), limit_bytes=1)
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
