@@ -192,7 +192,7 @@ def _with_running_balance(b: Bank, legs: DataFrame, applied: str | None = None)
     if applied:
         signed = F.when(F.col(applied), signed).otherwise(F.lit(0).cast("bigint"))
     legs = legs.withColumn("delta_c", signed.cast("bigint"))
-    run = running_aggregate(legs, REQUEST_ORDER + ["leg"], "delta_c", "cum_c", key="account_id", how="sum")
+    run = running_aggregate(legs, REQUEST_ORDER + ["leg"], "delta_c", "cum_c", F.to_date("requested_at"), ["account_id"])
     acct = b.accounts("balance", "overdrawn_limit").select(
         F.col("id").alias("account_id"),
         (F.col("balance") * 100).cast("bigint").alias("start_c"),

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schema
+from ledgerlake.functions.money import from_hundredths
 from ledgerlake.functions.text import normal_type
-from ledgerlake.operators.sequence import running_aggregate
+from ledgerlake.operators.common import type_name
+from ledgerlake.operators.sequence import id_bucket, running_aggregate
 from ledgerlake.sources.tables import Bank, known_types
 
-W, D, T = schema.WITHDRAWAL, schema.DEPOSIT, schema.TRANSFER
+W, T = schema.WITHDRAWAL, schema.TRANSFER
 
 
 def detail_rows(b: Bank) -> DataFrame:
@@ -125,26 +127,19 @@ def card_current_rates(b: Bank) -> DataFrame:
     )
 
 
-AUDIT_TYPE_NAMES = {W: "WITHDRAWAL", D: "DEPOSIT", T: "TRANSFER"}
-
-
-def audit_reconciliation(b: Bank) -> DataFrame:
-    """Pair ledger rows with audit rows on type, amount and time; report the rest.
+def _numbered_operations(b: Bank) -> tuple[DataFrame, DataFrame, list[Column]]:
+    """Ledger and audit rows, and the condition that pairs them.
 
     Audit rows carry no transaction id, so within each (type, amount, time)
     group the k-th ledger row by id pairs with the k-th audit row by id; the
     pair then joins on (type, amount, time, k), which is nearly unique.
     """
-    type_col = None
-    for tid, name in AUDIT_TYPE_NAMES.items():
-        type_col = (F.when(F.col("type_id") == tid, F.lit(name)) if type_col is None
-                    else type_col.when(F.col("type_id") == tid, F.lit(name)))
     acct = b.accounts("owner").select(F.col("id").alias("account_id"), F.col("owner").alias("owner_id"))
     ledger = (
         b.ledger()
         .filter(known_types())
         .join(acct, "account_id")
-        .select(F.col("id").alias("transaction_id"), type_col.alias("type"), "amount", "transaction_date", "owner_id")
+        .select(F.col("id").alias("transaction_id"), F.upper(type_name()).alias("type"), "amount", "transaction_date", "owner_id")
     )
     audit = b.table("audit_log", "user_id", "type", "amount", "transaction_date").select(
         F.col("id").alias("audit_id"),
@@ -156,8 +151,13 @@ def audit_reconciliation(b: Bank) -> DataFrame:
     keys = ["type", "amount", "transaction_date"]
     ledger = _rank_within(ledger, keys, "transaction_id")
     audit = _rank_within(audit, keys, "audit_id")
-    cond = [ledger[c] == audit[c] for c in keys + ["k"]]
-    joined = ledger.join(audit, cond, "full_outer")
+    return ledger, audit, [ledger[c] == audit[c] for c in keys + ["k"]]
+
+
+def audit_reconciliation(b: Bank) -> DataFrame:
+    """Pair ledger rows with audit rows on type, amount and time; report the rest."""
+    ledger, audit, paired = _numbered_operations(b)
+    joined = ledger.join(audit, paired, "full_outer")
     matched = F.col("transaction_id").isNotNull() & F.col("audit_id").isNotNull()
     return joined.select(
         "transaction_id",
@@ -172,17 +172,35 @@ def audit_reconciliation(b: Bank) -> DataFrame:
     )
 
 
+def third_party_initiators(b: Bank) -> DataFrame:
+    """Who initiated operations on accounts of others: how many, for how many clients and how much money."""
+    ledger, audit, paired = _numbered_operations(b)
+    found = (
+        ledger.join(audit, paired)
+        .filter(F.col("initiator_id") != F.col("owner_id"))
+        .groupBy("initiator_id")
+        .agg(
+            F.count(F.lit(1)).alias("operations"),
+            F.count_distinct("owner_id").alias("clients"),
+            F.sum(ledger["amount"]).cast("decimal(25,2)").alias("total_amount"),
+            F.min(ledger["transaction_date"]).alias("first_date"),
+            F.max(ledger["transaction_date"]).alias("last_date"),
+        )
+    )
+    names = b.users("name").withColumnRenamed("id", "initiator_id")
+    return found.join(names, "initiator_id", "left").select(
+        "initiator_id", "name", "operations", "clients", "total_amount", "first_date", "last_date"
+    )
+
+
 def _rank_within(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """``k``: 1, 2, ... within each group of equal ``keys``, in ``order``.
 
-    A running count over the range-partitioned group key, so even a group
-    holding a large share of all rows (many identical operations in one
-    second) is numbered by many tasks rather than one window partition.
+    A running count over ranges of ids, so even a group holding a large share of
+    all rows (many identical operations in one second) is numbered by many tasks.
     """
-    # As text a time keeps its microseconds, which JSON would cut off.
-    group = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in keys]))
-    counted = df.withColumn("_group", group).withColumn("_one", F.lit(1).cast("bigint"))
-    return running_aggregate(counted, [order], "_one", "k", key="_group").drop("_group", "_one")
+    counted = df.withColumn("_one", F.lit(1).cast("bigint"))
+    return running_aggregate(counted, [order], "_one", "k", id_bucket(order), keys).drop("_one")
 
 
 def _quotes(b: Bank) -> DataFrame:
@@ -305,3 +323,23 @@ def card_limit_counts(cards: DataFrame) -> DataFrame:
     over = {k: F.count_if(F.coalesce(F.col(k), F.lit(False))).alias(f"{k}_over") for k in ("deposit", "withdrawal", "payment")}
     any_over = F.count_if(F.coalesce(F.greatest("deposit", "withdrawal", "payment"), F.lit(False)))
     return cards.groupBy("card_type").agg(F.count(F.lit(1)).alias("cards"), *over.values(), any_over.alias("cards_over"))
+
+
+def portfolio_daily_revaluation(b: Bank) -> DataFrame:
+    """Each account's positions at current quotes and after their stocks' daily change, a percentage."""
+    quotes = b.table("stock_market", "unit_value", "evolution_daily").withColumnRenamed("id", "stock_market_id")
+    accounts = b.raw("account").select(F.col("id").alias("account_id"))
+    positions = b.table("portfolio", "account_id", "stock_market_id", "nb_shares").join(accounts, "account_id", "left_semi")
+    # Shares times price times (100 + change) is the new value in cents, exactly.
+    after = F.col("nb_shares") * (F.col("unit_value") * (F.col("evolution_daily") + F.lit(Decimal(100))))
+    valued = positions.join(quotes, "stock_market_id").select(
+        "account_id",
+        F.round(F.col("nb_shares") * F.col("unit_value"), 2).alias("now"),
+        from_hundredths(F.round(after, 0)).alias("after"),
+    )
+    totals = valued.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.sum("now").cast("decimal(25,2)").alias("current_value"),
+        F.sum("after").cast("decimal(25,2)").alias("revalued_value"),
+    )
+    return totals.withColumn("value_change", (F.col("revalued_value") - F.col("current_value")).cast("decimal(26,2)"))

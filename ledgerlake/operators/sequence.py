@@ -57,43 +57,9 @@ def number_after(df: DataFrame, order: list[Column], start: Column | int, name:
     return numbered.withColumn(name, (start_col + F.col("_rn")).cast("bigint")).drop("_rn")
 
 
-def _local_scan(key: str | None, value: str, how: str, inclusive: bool):
-    """Per-partition running aggregate over rows already sorted by (key, order)."""
-    import pandas as pd
-
-    def scan(batches):
-        prev_key, prev_val, started = None, None, False
-        for pdf in batches:
-            if pdf.empty:
-                pdf["_inc"] = pdf[value]
-                pdf["_local"] = pdf[value]
-                yield pdf
-                continue
-            groups = pdf[key] if key else pd.Series(0, index=pdf.index)
-            grouped = pdf[value].groupby(groups, sort=False)
-            inc = grouped.cumsum() if how == "sum" else grouped.cummax()
-            if started:
-                same = groups == prev_key
-                if same.any():
-                    if how == "sum":
-                        inc = inc.where(~same, inc + prev_val)
-                    else:
-                        inc = inc.where(~same, inc.clip(lower=prev_val))
-            if inclusive:
-                local = inc
-            else:
-                local = inc.groupby(groups, sort=False).shift(1)
-                first = local.isna()
-                if started:
-                    carry_rows = first & (groups == prev_key)
-                    if carry_rows.any():
-                        local = local.where(~carry_rows, prev_val)
-            prev_key, prev_val, started = groups.iloc[-1], inc.iloc[-1], True
-            pdf["_inc"] = inc
-            pdf["_local"] = local
-            yield pdf
-
-    return scan
+def id_bucket(col: str) -> Column:
+    """Ranges of a million ids, for ``running_aggregate``."""
+    return F.floor(F.col(col) / 1_000_000)
 
 
 def running_aggregate(
@@ -101,67 +67,36 @@ def running_aggregate(
     order: list[str],
     value: str,
     out: str,
-    key: str | None = None,
+    bucket: Column,
+    keys: list[str] | None = None,
     how: str = "sum",
     inclusive: bool = True,
 ) -> DataFrame:
-    """Running sum or max of ``value`` in ``order``, optionally restarted per ``key``.
-
-    ``value`` is a long or a timestamp.  With ``inclusive=False`` each row gets
-    the aggregate of the strictly earlier rows (NULL for the first).  Rows are
-    range-partitioned on (key, order), so a key with a third of all rows is
-    spread over many tasks; each task scans its rows, and a carry table with
-    one row per partition adds what earlier partitions contributed.
+    """Running sum or max of ``value`` in ``order``, optionally restarted per ``keys``.
+
+    ``value`` is a long or a timestamp, and a null key counts as a value.  With
+    ``inclusive=False`` each row gets the aggregate of the strictly earlier rows
+    (NULL for the first).  ``bucket`` must never fall as ``order`` rises, such as
+    the day of a time or a range of ids.  Rows are aggregated within their bucket,
+    and what earlier buckets hold is added from one total for each bucket, so a
+    key with a third of all rows is spread over as many tasks as it has buckets.
     """
-    from pyspark.sql import types as T
-
-    ensure_checkpoint_dir(df.sparkSession)
-    sort_cols = ([key] if key else []) + list(order)
-    value_type = df.schema[value].dataType
-    out_schema = T.StructType(
-        df.schema.fields
-        + [T.StructField("_part", T.IntegerType()), T.StructField("_inc", value_type), T.StructField("_local", value_type)]
-    )
-    local = (
-        df.repartitionByRange(*[F.col(c) for c in sort_cols])
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .mapInPandas(_local_scan(key, value, how, inclusive), out_schema)
-        .checkpoint(eager=True)
-    )
-    by_order = F.struct(*[F.col(c) for c in sort_cols])
-    if key:
-        summary = local.groupBy("_part").agg(
-            F.min(key).alias("_first_key"),
-            F.max(key).alias("_last_key"),
-            F.max_by("_inc", by_order).alias("_last_inc"),
-        )
-    else:
-        summary = local.groupBy("_part").agg(F.max_by("_inc", by_order).alias("_last_inc"))
+    keys = keys or []
     fold = F.sum if how == "sum" else F.max
-    # One row per partition: these windows run over a handful of rows.
-    if key:
-        run = Window.partitionBy("_last_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
-        by_part = Window.orderBy("_part")
-        carry = (
-            summary.withColumn("_cum", fold("_last_inc").over(run))
-            .withColumn("_prev_key", F.lag("_last_key").over(by_part))
-            .withColumn("_prev_cum", F.lag("_cum").over(by_part))
-            .select(
-                "_part",
-                "_first_key",
-                F.when(F.col("_prev_key") == F.col("_first_key"), F.col("_prev_cum")).alias("_carry"),
-            )
-        )
-        applies = F.col(key) == F.col("_first_key")
-    else:
-        before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        carry = summary.select("_part", fold("_last_inc").over(before).alias("_carry"))
-        applies = F.lit(True)
-    joined = local.join(F.broadcast(carry), "_part")
-    if how == "sum":
-        combined = F.when(applies & F.col("_carry").isNotNull(), F.coalesce(F.col("_local") + F.col("_carry"), F.col("_carry"))).otherwise(F.col("_local"))
-    else:
-        combined = F.when(applies, F.greatest(F.col("_local"), F.col("_carry"))).otherwise(F.col("_local"))
-    drop = ["_part", "_inc", "_local", "_carry"] + (["_first_key"] if key else [])
-    return joined.withColumn(out, combined).drop(*drop)
+    rows = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    within = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*keys, "_bucket")
+        .agg(fold(value).alias("_total"))
+        .select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_bucket").alias("_at"), fold("_total").over(before).alias("_carry"))
+        .filter(F.col("_carry").isNotNull())
+    )
+    same = F.col("_bucket") == F.col("_at")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    joined = rows.withColumn("_own", fold(value).over(within)).join(carried, same, "left")
+    own, carry = F.col("_own"), F.col("_carry")
+    both = F.coalesce(own + carry, own, carry) if how == "sum" else F.greatest(own, carry)
+    return joined.withColumn(out, both).drop("_bucket", "_own", "_at", "_carry", *[f"_of_{k}" for k in keys])

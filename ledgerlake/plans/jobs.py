@@ -330,3 +330,27 @@ def card_limit_review(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def write_accounts_by_owner(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return curation.write_accounts_by_owner(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "accounts"))
+
+
+def withdrawal_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.withdrawal_rate_summary(open_bank(spark, data_dir))
+
+
+def third_party_initiators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.third_party_initiators(open_bank(spark, data_dir))
+
+
+def portfolio_daily_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.portfolio_daily_revaluation(open_bank(spark, data_dir))
+
+
+def post_approved_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return posting.post_approved_transfers(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "approved"))
+
+
+def insert_missing_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return curation.insert_missing_details(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "details"))
+
+
+def client_fraud_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return curation.client_fraud_cases(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "cases"))

@@ -44,7 +44,7 @@ def test_keyed_running_sum_matches_pandas(spark, parts):
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     try:
         df = spark.createDataFrame(rows, "id long, k long, t long, v long")
-        got = running_aggregate(df, ["t", "id"], "v", "run", key="k").select("id", "run").toPandas()
+        got = running_aggregate(df, ["t", "id"], "v", "run", F.floor(F.col("t") / 4), ["k"]).select("id", "run").toPandas()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     pdf = pd.DataFrame(rows, columns=["id", "k", "t", "v"]).sort_values(["k", "t", "id"])
@@ -58,7 +58,7 @@ def test_global_exclusive_running_max_matches_pandas(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "6")
     try:
         df = spark.createDataFrame(rows, "id long, k long, t long, v long")
-        got = running_aggregate(df, ["id"], "v", "hw", how="max", inclusive=False).select("id", "hw").toPandas()
+        got = running_aggregate(df, ["id"], "v", "hw", F.floor(F.col("id") / 700), how="max", inclusive=False).select("id", "hw").toPandas()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     pdf = pd.DataFrame(rows, columns=["id", "k", "t", "v"]).sort_values("id")
@@ -74,7 +74,7 @@ def test_global_exclusive_running_max_matches_pandas(spark):
 def test_running_sum_property(spark, items):
     rows = [(i, k, t, v) for i, (k, t, v) in enumerate(items)]
     df = spark.createDataFrame(rows, "id long, k long, t long, v long")
-    got = dict((r.id, r.run) for r in running_aggregate(df, ["t", "id"], "v", "run", key="k").collect())
+    got = dict((r.id, r.run) for r in running_aggregate(df, ["t", "id"], "v", "run", F.floor(F.col("t") / 4), ["k"]).collect())
     totals = {}
     for i, k, t, v in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
         totals[k] = totals.get(k, 0) + v
