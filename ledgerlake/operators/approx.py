@@ -2,7 +2,7 @@
 
 These trade a stated error for one cheap pass: HyperLogLog for distinct
 clients, Greenwald-Khanna quantiles (``percentile_approx``) for amounts,
-Misra-Gries summaries for the busiest accounts, and hash-based sampling that
+a frequent-items sketch for the busiest accounts, and hash-based sampling that
 gives the same sample for the same seed however the data is partitioned.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.operators.common import account_owners, month_text
 from ledgerlake.sources.tables import Bank
@@ -43,52 +42,19 @@ def approx_amount_quantiles_by_type(b: Bank, accuracy: int = 10000) -> DataFrame
     )
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with ``k`` counters, plus the row count."""
-    import pandas as pd
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            total += len(pdf)
-            counts = counts.add(pdf["account_id"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > k:
-                # Merge rule of mergeable summaries: subtract the (k+1)-th largest count.
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        out = pd.DataFrame(
-            {"is_total": False, "account_id": counts.index.astype("int64"), "cnt": counts.values.astype("int64")}
-        )
-        yield pd.concat(
-            [out, pd.DataFrame({"is_total": [True], "account_id": [None], "cnt": [total]})], ignore_index=True
-        ).astype({"account_id": "Int64"})
-
-    return summarize
-
-
-def approx_busiest_accounts(b: Bank, share: float = 0.01, counters: int = 1000) -> DataFrame:
+def approx_busiest_accounts(b: Bank, share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Accounts carrying at least ``share`` of all ledger rows, with approximate counts.
 
-    Each task keeps ``counters`` Misra-Gries counters, which undercount by at
-    most rows/(counters+1); the summaries are added per account.  An account
-    is reported when its estimate reaches 3/4 of ``share``, so every account
-    at ``share`` is found and none under half of it is.
+    A frequent-items sketch with ``counters`` counters errs by far less than a
+    quarter of ``share``.  An account is reported when its estimate reaches 3/4 of
+    ``share``, so every account at ``share`` is found and none under half of it is.
     """
-    schema = T.StructType(
-        [
-            T.StructField("is_total", T.BooleanType()),
-            T.StructField("account_id", T.LongType()),
-            T.StructField("cnt", T.LongType()),
-        ]
+    most = int(2 / share)
+    totals = b.ledger("account_id").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(account_id, {most}, {max(counters, most)})").alias("top")
     )
-    summaries = b.ledger("account_id").select("account_id").mapInPandas(_misra_gries(counters), schema)
-    merged = summaries.groupBy("is_total", "account_id").agg(F.sum("cnt").alias("cnt"))
-    n = merged.filter(F.col("is_total")).agg(F.sum("cnt")).scalar()
-    return merged.filter(~F.col("is_total") & (F.col("cnt") >= n * (0.75 * share))).select(
-        "account_id", F.col("cnt").cast("bigint").alias("estimated_count")
+    return totals.select("n", F.inline("top")).filter(F.col("count") >= F.col("n") * (0.75 * share)).select(
+        F.col("item").alias("account_id"), F.col("count").cast("bigint").alias("estimated_count")
     )
 
 

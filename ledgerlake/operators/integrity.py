@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schema
 from ledgerlake.functions.text import ci_ai, folded_key
+from ledgerlake.session import new_run_dir
 from ledgerlake.sources.tables import Bank
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_id"]
@@ -115,10 +116,11 @@ def _parent_ids(b: Bank, parent: str) -> DataFrame:
 
 
 def _orphans(b: Bank, include_types: bool) -> DataFrame:
-    """References to missing parents, one anti-join per parent table.
+    """References to missing parents.
 
-    All references to the same parent are stacked first, so the parent's keys
-    are shuffled once however many columns point at it.
+    Only distinct values are looked up, one anti-join per parent table.  The
+    missing ones are written first: their size is then known, so while they are
+    few, Spark finds the rows that hold them without shuffling any table.
     """
     by_parent: dict[str, list[DataFrame]] = {}
     for table, col, parent in schema.FOREIGN_KEYS:
@@ -135,11 +137,17 @@ def _orphans(b: Bank, include_types: bool) -> DataFrame:
             )
             .filter(F.col("pid").isNotNull())
         )
-    frames = []
-    for parent, refs in by_parent.items():
-        missing = _union(refs).join(_parent_ids(b, parent), "pid", "left_anti")
-        frames.append(missing.select("table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id"))
-    return _union(frames)
+    value = ["table_name", "column_name", "pid"]
+    missing = [
+        _union(refs).select(*value).distinct().join(_parent_ids(b, parent), "pid", "left_anti").select(*value)
+        for parent, refs in by_parent.items()
+    ]
+    path = new_run_dir(b.spark, "missing-parents")
+    _union(missing).write.parquet(path)
+    rows = _union([r for refs in by_parent.values() for r in refs])
+    return rows.join(b.spark.read.parquet(path), value).select(
+        "table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id"
+    )
 
 
 def check_foreign_keys(b: Bank) -> DataFrame:

@@ -159,6 +159,12 @@ def stream_client_monthly_totals(
     return writers.read_table(spark, target)
 
 
+OUTLIER_SCHEMA = (
+    "user_id bigint, name string, transaction_id bigint, amount decimal(15,2), transaction_date timestamp_ntz, "
+    "mean_amount decimal(19,2), stddev_amount double, z_score double, alert string"
+)
+
+
 def stream_withdrawal_outliers(
     spark: SparkSession, source_dir: str, b: Bank, out_dir: str, warn=2, critical=3, file_glob: str | None = None
 ) -> DataFrame:
@@ -213,7 +219,7 @@ def stream_withdrawal_outliers(
 
     _run(rows, f"{out_dir}/_checkpoint", handle)
     if writers.current_version(spark, alerts_path) is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in alert_cols))
+        return spark.createDataFrame([], OUTLIER_SCHEMA)
     return writers.read_table(spark, alerts_path)
 
 
@@ -292,6 +298,7 @@ def stream_hourly_volume_watermarked(
 
     Rows whose time is older than the watermark (the latest time seen minus
     ``watermark``) when they arrive are dropped, so each closed hour is final.
+    A row counts as late only once hours as old as its own have been closed.
     """
     stream = table_stream(spark, source_dir, "ledger_txn", file_glob).dropDuplicates(["id"])
     hourly = (

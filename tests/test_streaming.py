@@ -1,11 +1,13 @@
 """Streaming jobs: split arrivals, replays and restarts give the batch answer."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 import compare
+from builders import frame, money, txn
 from ledgerlake.streaming import jobs as streams
 from ledgerlake.sources.tables import open_bank
 
@@ -71,11 +73,24 @@ def test_transfer_posting_stream_equals_batch(spark, sample, workdir):
     assert ok, msg
 
 
-def test_hourly_volume_drops_only_rows_behind_the_watermark(spark, sample, workdir):
+def test_hourly_volume_drops_only_rows_behind_the_watermark(spark, workdir):
+    def day(d, minute=0):
+        return datetime(2024, 3, d, 10, minute)
+
+    arrivals = [
+        [txn(1, 1, 2, 10, day(10)), txn(2, 1, 2, 5, day(10, 59)), txn(3, 1, 1, 7, day(10))],
+        # A late row that still counts, and a repeat.
+        [txn(5, 1, 2, 3, day(9)), txn(1, 1, 2, 10, day(10))],
+        # More than two days behind the first file, so dropped; the other row closes every hour before it.
+        [txn(4, 1, 2, 99, day(7)), txn(6, 1, 2, 1, day(20))],
+    ]
     landing = _landing(workdir, "landing")
-    land_in_slices(f"{sample}/ledger_txn.parquet", landing, "ledger_txn", 6, "id")
+    os.makedirs(landing)
+    for n, rows in enumerate(arrivals):
+        path = os.path.join(landing, f"ledger_txn-{n}.parquet")
+        pq.write_table(frame(spark, "ledger_txn", rows).toArrow(), path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
     hourly = streams.stream_hourly_volume_watermarked(spark, landing, f"{workdir}/hourly", file_glob="ledger_txn-*.parquet")
-    rows = hourly.collect()
-    assert rows and all(r.txn_count > 0 for r in rows)
-    keys = [(r.hour_start, r.type_id) for r in rows]
-    assert len(keys) == len(set(keys))  # each closed hour is emitted once
+    got = {(r.hour_start, r.type_id): (r.txn_count, r.total_amount) for r in hourly.collect()}
+    assert hourly.count() == len(got)
+    assert got == {(day(10), 2): (2, money(15)), (day(10), 1): (1, money(7)), (day(9), 2): (1, money(3))}
