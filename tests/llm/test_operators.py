@@ -215,6 +215,21 @@ def test_repeated_passages_with_small_changes(spark):
     assert passages.repeated_passages(empty_docs(spark)).count() == 0
 
 
+def test_every_run_of_fifty_equal_words_is_reported(spark):
+    """Runs whose seeds' next texts share less of them, and runs of one or two repeated words."""
+    rng = random.Random(11)
+    shared = words(rng, 50)
+    part = " ".join(shared.split()[8:40])
+    rows = [(i, f"{words(rng, 30)} {part} {words(rng, 30)}", 0) for i in range(40)]
+    rows += [(100 + i, f"{words(rng, 20)} {shared} {words(rng, 20)}", 0) for i in range(2)]
+    rows += [(200 + i, f"{words(rng, 20)} {'ha ' * 55} {words(rng, 20)}", 0) for i in range(2)]
+    rows += [(300 + i, f"{words(rng, 20)} {'ho hum ' * 26} {words(rng, 20)}", 0) for i in range(2)]
+    rows += [(400, f"{'hey ' * 300}", 0)]
+    found = {r.doc_id: r for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert set(found) == {100, 101, 200, 201, 300, 301}
+    assert (found[100].start_word, found[100].stop_word) == (20, 70)
+
+
 def test_text_digest_example():
     assert simhash.text_fingerprint(b"", 3) == 0
     assert warc.digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and hashlib.sha1(b"").hexdigest().startswith("da39")
