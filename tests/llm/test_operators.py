@@ -230,6 +230,20 @@ def test_every_run_of_fifty_equal_words_is_reported(spark):
     assert (found[100].start_word, found[100].stop_word) == (20, 70)
 
 
+def test_a_run_is_found_where_longer_passages_cover_its_other_texts(spark):
+    """Two texts share a long passage and a third only fifty words of it, most of them common elsewhere."""
+    rng, rows, ends = random.Random(12), [], {}
+    for n in range(0, 800, 100):
+        long = words(rng, 150).split()
+        run, common = " ".join(long[50:100]), " ".join(long[54:96])
+        rows += [(n + i, f"{words(rng, 30)} {' '.join(long)} {words(rng, 30)}", 0) for i in range(2)]
+        rows += [(n + 2, f"{words(rng, 30)} {run} {words(rng, 30)}", 0)]
+        rows += [(n + 3 + i, f"{words(rng, 30)} {common} {words(rng, 30)}", 0) for i in range(40)]
+        ends |= {n: (30, 180), n + 1: (30, 180), n + 2: (30, 80)}
+    found = {r.doc_id: r for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(i in found and found[i].start_word <= a and found[i].stop_word >= b for i, (a, b) in ends.items())
+
+
 def test_text_digest_example():
     assert simhash.text_fingerprint(b"", 3) == 0
     assert warc.digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and hashlib.sha1(b"").hexdigest().startswith("da39")
