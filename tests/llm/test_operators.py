@@ -244,6 +244,14 @@ def test_a_run_is_found_where_longer_passages_cover_its_other_texts(spark):
     assert all(i in found and found[i].start_word <= a and found[i].stop_word >= b for i, (a, b) in ends.items())
 
 
+def test_short_stretches_of_different_texts_make_no_passage(spark):
+    rng = random.Random(13)
+    one, two = words(rng, 25), words(rng, 25)
+    rows = [(1, f"{words(rng, 30)} {one} {two} {words(rng, 30)}", 0)]
+    rows += [(2, f"{words(rng, 30)} {one} {words(rng, 30)}", 0), (3, f"{words(rng, 30)} {two} {words(rng, 30)}", 0)]
+    assert passages.repeated_passages(spark.createDataFrame(rows, DOCS)).count() == 0
+
+
 def test_text_digest_example():
     assert simhash.text_fingerprint(b"", 3) == 0
     assert warc.digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and hashlib.sha1(b"").hexdigest().startswith("da39")
