@@ -252,6 +252,15 @@ def test_short_stretches_of_different_texts_make_no_passage(spark):
     assert passages.repeated_passages(spark.createDataFrame(rows, DOCS)).count() == 0
 
 
+def test_later_copies_of_a_passage_are_found_too(spark):
+    rng = random.Random(14)
+    shared = words(rng, 75).split()
+    changed = " ".join([*shared[:25], "other", *shared[26:50], "words", *shared[51:]])
+    rows = [(1, f"{words(rng, 30)} {changed} {words(rng, 100)} {changed} {words(rng, 30)}", 0), (2, " ".join(shared), 0)]
+    found = [r for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect() if r.doc_id == 1]
+    assert len(found) == 2 and all(any(r.start_word <= at and r.stop_word >= at + 75 for r in found) for at in (30, 205))
+
+
 def test_text_digest_example():
     assert simhash.text_fingerprint(b"", 3) == 0
     assert warc.digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and hashlib.sha1(b"").hexdigest().startswith("da39")
