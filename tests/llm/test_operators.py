@@ -261,6 +261,21 @@ def test_later_copies_of_a_passage_are_found_too(spark):
     assert len(found) == 2 and all(any(r.start_word <= at and r.stop_word >= at + 75 for r in found) for at in (30, 205))
 
 
+def test_changed_passages_made_of_common_phrases(spark):
+    """Many texts use the phrases of ten words that a passage consists of, but only two have the passage."""
+    rng, rows = random.Random(15), []
+    for n in range(0, 800, 100):
+        shared = words(rng, 60).split()
+        changed = [*shared[:20], "other", *shared[21:40], "words", *shared[41:]]
+        rows += [(n + i, f"{words(rng, 30)} {' '.join(x)} {words(rng, 30)}", 0) for i, x in enumerate((shared, changed))]
+        for i in range(2, 60):
+            phrases = [" ".join(shared[at : at + 10]) for at in range(0, 51, 5)]
+            rng.shuffle(phrases)
+            rows.append((n + i, " ".join(f"{words(rng, 12)} {x}" for x in phrases), 0))
+    found = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {n + i for n in range(0, 800, 100) for i in range(2)}
+
+
 def test_text_digest_example():
     assert simhash.text_fingerprint(b"", 3) == 0
     assert warc.digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and hashlib.sha1(b"").hexdigest().startswith("da39")
