@@ -276,6 +276,18 @@ def test_changed_passages_made_of_common_phrases(spark):
     assert found == {n + i for n in range(0, 800, 100) for i in range(2)}
 
 
+def test_changes_near_the_ends_of_short_passages(spark):
+    rng, rows = random.Random(16), []
+    for n in range(0, 80, 2):
+        shared = words(rng, 55).split()
+        changed = list(shared)
+        for at in rng.sample(range(2, 53), 3):
+            changed[at] = "other"
+        rows += [(n + i, f"{words(rng, 30)} {' '.join(x)} {words(rng, 30)}", 0) for i, x in enumerate((shared, changed))]
+    found = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == set(range(80))
+
+
 def test_text_digest_example():
     assert simhash.text_fingerprint(b"", 3) == 0
     assert warc.digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and hashlib.sha1(b"").hexdigest().startswith("da39")
