@@ -1,14 +1,13 @@
 """Metadata and plain-text records derived from the responses of a web archive.
 
 Each response yields two records that name it in ``WARC-Refers-To``: a metadata
-record with the response's HTTP headers and digests, and a conversion record with
+record with all of the response's WARC fields, HTTP headers and digests, and a conversion record with
 the page as plain text.  Record ids follow from the response's id, so a repeated
 run writes the same records.
 """
 
 from __future__ import annotations
 
-import gzip
 import re
 import uuid
 import zlib
@@ -55,6 +54,21 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(out)
 
 
+def _gunzipped(body: bytes) -> bytes:
+    """What can be read of a gzip body, also where it was cut off or is damaged further on."""
+    out, reader, at = [], zlib.decompressobj(31), 0
+    while at < len(body):
+        piece = body[at : at + 4096]
+        try:
+            out.append(reader.decompress(piece))
+        except zlib.error:
+            break
+        at += len(piece) - len(reader.unused_data)
+        if reader.eof:
+            reader = zlib.decompressobj(31)
+    return b"".join(out)
+
+
 def http_parts(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """Status line, headers and payload of an HTTP message; without a header block all of it is payload."""
     head, found, body = message.partition(b"\r\n\r\n")
@@ -70,10 +84,7 @@ def page_text(headers: list[tuple[str, str]], payload: bytes) -> str:
     if named.get("transfer-encoding", "").lower() == "chunked":
         payload = _unchunked(payload)
     if named.get("content-encoding", "").lower() == "gzip":
-        try:
-            payload = gzip.decompress(payload)
-        except (OSError, EOFError, zlib.error):
-            return ""
+        payload = _gunzipped(payload)
     kind = named.get("content-type", "text/html")
     charset = re.search(r"charset=[\"']?([\w.:-]+)", kind) or re.search(r"<meta[^>]+charset=[\"']?([\w.:-]+)", payload[:2048].decode("latin-1"))
     try:
@@ -93,6 +104,8 @@ def derive(headers: dict[str, str] | None, block: bytes | None) -> list[dict]:
     own = digest(payload)
     stated = source.get("WARC-Payload-Digest")
     fields = [("http-status", status)] + [(f"http-{k.lower()}", v) for k, v in http_headers]
+    fields += [(f"source-{k.lower()}", v) for k, v in source.items() if v]
+    fields += [("source-block-digest", source.get("WARC-Block-Digest") or digest(block or b""))]
     fields += [("source-payload-digest", stated or own), ("source-digest-verified", str(stated in (None, own)).lower())]
     contents = {
         "metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields)),

@@ -3,6 +3,7 @@
 All texts, conversations and pages here are made up for the tests.
 """
 
+import gzip
 import hashlib
 import random
 
@@ -201,6 +202,18 @@ def test_web_archive_records_refer_to_their_response(spark):
     assert "http-x-kept: yes\r\n" in found[1, "metadata"].content and warc.digest(page.encode()) in found[1, "metadata"].content
 
 
+def test_web_archive_records_keep_source_fields_and_cut_off_bodies():
+    """The response and its digests are made up, and its body is cut off on purpose."""
+    body = gzip.compress(words(random.Random(17), 5000).encode())
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: gzip\r\n\r\n" + body[: len(body) // 2]
+    source = {"WARC-Record-ID": "<urn:x:1>", "WARC-Block-Digest": "sha1:BLOCK", "WARC-Payload-Digest": "sha1:PAYLOAD", "WARC-Truncated": "length"}
+    metadata, conversion = warc.derive(source, block)
+    assert all(f"source-{k.lower()}: {v}\r\n" in metadata["content"] for k, v in source.items())
+    assert len(conversion["content"]) > 1000 and gzip.decompress(body).decode().startswith(conversion["content"])
+    whole = block.partition(b"\r\n\r\n")[0] + b"\r\n\r\n" + gzip.compress(b"one ") + gzip.compress(b"two")
+    assert warc.derive(source, whole)[1]["content"] == "one two"
+
+
 def test_repeated_passages_with_small_changes(spark):
     rng = random.Random(10)
     shared = words(rng, 80).split()
