@@ -14,7 +14,9 @@ and repetition.  Language and source play no part.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from operator import eq
 
 import numpy as np
@@ -112,22 +114,35 @@ def _train(x: np.ndarray, slope, width: int, steps: int, seed: int) -> list[np.n
     return params
 
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(trusted: np.ndarray, counts_below: Callable[[np.ndarray], tuple[np.ndarray, int]]) -> float:
     """The share of good texts among the unlabelled, from scores where trusted texts score high.
 
+    ``counts_below`` tells how many unlabelled texts score below each of some
+    rising thresholds, and how many there are.
+
     Over all thresholds, the smallest ratio of the unlabelled share above it to
     the trusted share above it, with an allowance for small samples.
     """
     cuts = np.unique(np.quantile(trusted, np.linspace(0, 0.95, 200)))
     p = 1 - np.searchsorted(np.sort(trusted), cuts) / len(trusted)
-    u = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
-    doubt = np.sqrt(np.log(40) / 2 / len(trusted)) + np.sqrt(np.log(40) / 2 / len(unlabelled))
+    below, n = counts_below(cuts)
+    u = 1 - below / n
+    doubt = np.sqrt(np.log(40) / 2 / len(trusted)) + np.sqrt(np.log(40) / 2 / n)
     best = np.argmin((u + doubt) / p)
     return float(np.clip(u[best] / p[best], 0.05, 0.99))
 
 
-def fit_shapes(trusted: np.ndarray, unlabelled: np.ndarray, seed: int = 1) -> QualityModel:
-    """Estimate the prior on half of the data that the separating classifier has not seen, then learn."""
+def fit_shapes(
+    trusted: np.ndarray,
+    unlabelled: np.ndarray,
+    seed: int = 1,
+    counts_below: Callable[[QualityModel, np.ndarray], tuple[np.ndarray, int]] | None = None,
+) -> QualityModel:
+    """Estimate the prior on data that the separating classifier has not seen, then learn.
+
+    The classifier sees every other text from the first on.  ``counts_below``
+    counts by its scores where there are more unlabelled texts than those given.
+    """
     both = np.concatenate([trusted, unlabelled]).astype(np.float64)
     model = QualityModel(both.mean(0), both.std(0) + 0.02, [], 1.0)
     p, u = model._inputs(trusted), model._inputs(unlabelled)
@@ -137,7 +152,11 @@ def fit_shapes(trusted: np.ndarray, unlabelled: np.ndarray, seed: int = 1) -> Qu
     share = np.where(known, 0.5 / max(1, known.sum()), 0.5 / max(1, (~known).sum()))
     model.weights = _train(x, lambda out: share * (_sigmoid(out) - known), 8, 300, seed)
     rest = (trusted[1::2], unlabelled[1::2]) if len(trusted) > 1 and len(unlabelled) > 1 else (trusted, unlabelled)
-    model.prior = prior = estimate_prior(*map(model.score, rest))
+
+    def given_below(cuts: np.ndarray) -> tuple[np.ndarray, int]:
+        return np.searchsorted(np.sort(model.score(rest[1])), cuts), len(rest[1])
+
+    model.prior = prior = estimate_prior(model.score(rest[0]), partial(counts_below, model) if counts_below else given_below)
 
     n_p = len(p)
 
@@ -166,7 +185,8 @@ def fit_quality(
 ) -> QualityModel | None:
     """Learn from documents labelled 1 and from unlabelled text, outside the held-out fold.
 
-    ``max_sample`` bounds the documents of each kind.  Returns None if there is
+    ``max_sample`` bounds the documents of each kind that are learnt from; the
+    share of good ones is estimated over all documents.  Returns None if there is
     no document of either kind to learn from.
     """
     good = labelled_ids(labels, id_col, label_col, 1, max_sample).withColumn("good", F.lit(True))
@@ -174,10 +194,23 @@ def fit_quality(
     plain = smallest_by_hash(ids.filter(~held_out(F.col("id"))), max_sample).withColumn("good", F.lit(False))
     texts = docs.select(col(id_col).alias("id"), col(text_col).alias("text"))
     # At most 2 * max_sample ids are broadcast.
-    rows = texts.join(F.broadcast(good.unionByName(plain)), "id").select("good", _shapes(F.col("text")).alias("shape"))
+    rows = texts.join(F.broadcast(good.unionByName(plain)), "id").select("id", "good", _shapes(F.col("text")).alias("shape"))
     found = rows.toPandas()
     trusted, unlabelled = (np.array(found["shape"][found["good"] == g].tolist(), dtype=np.float64) for g in (True, False))
-    return fit_shapes(trusted, unlabelled) if len(trusted) and len(unlabelled) else None
+    if not len(trusted) or not len(unlabelled):
+        return None
+    seen = [(i,) for i in found["id"][~found["good"].astype(bool)].tolist()[::2]]
+    unseen = texts.join(F.broadcast(docs.sparkSession.createDataFrame(seen, texts.select("id").schema)), "id", "left_anti")
+
+    def counts_below(model: QualityModel, cuts: np.ndarray) -> tuple[np.ndarray, int]:
+        passed = F.size(F.filter(F.lit(cuts.tolist()), lambda cut: cut <= F.col("score")))
+        scored = unseen.select(quality_score(model, F.col("text")).alias("score"))
+        counts = np.zeros(len(cuts) + 1, dtype=np.int64)
+        for row in scored.groupBy(passed.alias("passed")).agg(F.count(F.lit(1)).alias("n")).collect():
+            counts[row["passed"]] = row["n"]
+        return np.cumsum(counts)[:-1], int(counts.sum())
+
+    return fit_shapes(trusted, unlabelled, counts_below=counts_below if unseen.take(1) else None)
 
 
 def _shapes(text: Column) -> Column:

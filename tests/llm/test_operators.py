@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import chat, decontaminate, lines, mixing, neighbours, passages, quality, simhash, toxicity, warc
+from ledgerlake.llm.sampling import smallest_by_hash
+from ledgerlake.llm.texts import held_out
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ne", "ru") for b in ("ta", "so", "vi", "", "pe") for c in ("n", "r", "la", "")]
 DOCS = "doc_id bigint, text string, dropped_id int"
@@ -100,6 +102,17 @@ def test_prior_and_classifier_from_unlabelled_text(spark):
     assert quality.keep_good_documents(odd_docs(spark), labels).count() == 6
 
 
+def test_share_of_good_texts_is_that_of_all_documents(spark):
+    """The documents sampled for learning are all bad, most others are good."""
+    rng = random.Random(18)
+    ids = spark.range(1500).filter(~held_out(F.col("id")))
+    sampled = {r.id for r in smallest_by_hash(ids, 200).collect()}
+    texts = [(i, " ".join(f"{w}&&&" for w in words(rng, 80).split()) if i in sampled else f"{words(rng, rng.randint(30, 200)).capitalize()}.") for i in range(1500)]
+    labels = spark.createDataFrame([(i, 1) for i in range(1500) if i not in sampled], "doc_id bigint, quality int")
+    model = quality.fit_quality(spark.createDataFrame(texts, "doc_id bigint, text string"), labels, max_sample=200)
+    assert model.prior > 0.8
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(7)
     insults = ["grumplo", "grumpla", "zorkel"]
