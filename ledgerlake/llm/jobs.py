@@ -6,10 +6,12 @@ one result for every row of the table it is about.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontaminate, lines, mixing, neighbours, passages, quality, simhash, toxicity
+from ledgerlake.llm import centroids, decontaminate, lines, mixing, neighbours, passages, quality, simhash, subwords, toxicity, whitening
 from ledgerlake.llm.texts import held_out, read_table
 
 
@@ -95,3 +97,54 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that occur in more than one document, also with small changes."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def subword_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Digests of every document's subword ids and of the text that they decode to.
+
+    ``model_path`` names a SentencePiece BPE model on the driver, by default the one in ``TOKENIZER_DIR``.
+    """
+    with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as fh:
+        model = fh.read()
+    docs = read_table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", subwords.encode(model, F.col("text")).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", subwords.decode(model, F.col("ids")).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str, k: int = 8, rounds: int = 10) -> DataFrame:
+    """Every embedding's cluster and squared distance, in units of 1/1024, with the inertia of clusters."""
+    whole = centroids.whole_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", dims=64, scale=1024)
+    members, final = centroids.cluster_vectors(whole, centroids.hashed_start(whole, k, seed=3), rounds)
+    inertia = {r.cluster: r.total for r in members.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    rows = [(c, inertia.get(c, 0), sum(inertia.values()), ",".join(map(str, x))) for c, x in enumerate(final)]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, components string")
+    return members.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2("components", 256).alias("centroid_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Every embedding on the leading principal components, each scaled to a variance of one."""
+    whole = whitening.whole_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=256)
+    fitted, identity_error = whitening.fit_whitening(whole, components)
+    if fitted is None:
+        columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], columns)
+    explained = F.array(*[F.lit(float(e / fitted.trace)) for e in fitted.values])
+    rows = whitening.whiten(whole, fitted).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
