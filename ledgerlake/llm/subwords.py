@@ -22,9 +22,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-#: Characters handled at once, and words remembered between batches; both bound a task's memory.
-SLICE_CHARS = 1 << 22
-KNOWN_WORDS = 1 << 20
+#: Characters and ids handled at once, and words remembered between batches; they bound a task's memory.
+SLICE_CHARS = 1 << 21
+SLICE_IDS = 1 << 19
+KNOWN_WORDS = 1 << 19
 #: Words merged together; few enough for their arrays to stay in the processor's cache.
 ROUND_WORDS = 1 << 15
 _CHARS = 0x110000
@@ -365,8 +366,13 @@ def decode(model: bytes, ids: Column) -> Column:
     import pyarrow as pa
 
     def of(arrays: pa.Array) -> pa.Array:
-        counts = arrays.value_lengths().fill_null(0).to_numpy()
-        texts = subwords(model).decode(arrays.flatten().to_numpy(zero_copy_only=False), counts.astype(np.int64))
+        counts = arrays.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        flat, ends = arrays.flatten().to_numpy(zero_copy_only=False), np.cumsum(counts)
+        # Whole arrays with about SLICE_IDS ids together; a longer one stands alone.
+        cuts = np.flatnonzero(np.diff(ends // SLICE_IDS, prepend=0, append=-1))
+        texts: list[bytes] = []
+        for a, b in zip([0, *cuts[:-1]], cuts, strict=True):
+            texts += subwords(model).decode(flat[ends[a] - counts[a] : ends[b - 1]] if b > a else flat[:0], counts[a:b])
         return pa.array(texts, pa.binary()).cast(pa.string())
 
     of.__annotations__ = {"arrays": pa.Array, "return": pa.Array}

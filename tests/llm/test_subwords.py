@@ -46,6 +46,14 @@ def test_decoding_equals_the_library_also_for_stray_bytes(model, library):
     assert [g.decode() for g in got] == [library.decode(ids) for ids in lists]
 
 
+def test_slices_leave_no_text_out(spark, model, library, monkeypatch):
+    texts = invented_texts()[::40] + [None, "", None]
+    monkeypatch.setattr(subwords, "SLICE_IDS", 10)
+    column = subwords.decode(model, F.col("ids"))
+    docs = spark.createDataFrame([(t, library.encode(t or "")) for t in texts], "text string, ids array<int>").coalesce(1)
+    assert all(r.back == library.decode(library.encode(r.text or "")) for r in docs.select("text", column.alias("back")).collect())
+
+
 def test_columns_handle_nulls_and_empty_tables(spark, model, library):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "zwei Wörter"), (3, "zwei Wörter")], "doc_id int, text string")
     rows = docs.select("text", subwords.encode(model, F.col("text")).alias("ids"))
