@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schema
-from ledgerlake.operators.sequence import number_after, running_aggregate
+from ledgerlake.operators import approval
+from ledgerlake.operators.sequence import number_after
 from ledgerlake.sources.tables import Bank
 
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -160,103 +161,28 @@ def append_audit_log(b: Bank) -> DataFrame:
     return new_audit_rows(b, valid_requests(b)).drop("request_id")
 
 
-def _legs(requests: DataFrame) -> DataFrame:
-    """Debit then credit leg of each request, in cents, with its order key."""
-    legs = F.array(
-        F.struct(F.col("from_account").alias("account_id"), F.lit(0).alias("leg")),
-        F.struct(F.col("to_account").alias("account_id"), F.lit(1).alias("leg")),
-    )
-    return requests.select(
-        "request_id",
-        "requested_at",
-        "from_account",
-        "to_account",
-        (F.col("amount") * 100).cast("bigint").alias("amount_c"),
-        F.explode(legs).alias("l"),
-    ).select(
-        "request_id",
-        "requested_at",
-        "l.account_id",
-        "l.leg",
-        "amount_c",
-        (F.col("from_account") == F.col("to_account")).alias("self_transfer"),
-    )
-
-
-def _with_running_balance(b: Bank, legs: DataFrame, applied: str | None = None) -> DataFrame:
-    """Running balance of each leg's account after that leg, in cents.
-
-    ``applied`` names a boolean column; legs where it is false move no money.
-    """
-    signed = F.when(F.col("leg") == 0, -F.col("amount_c")).otherwise(F.col("amount_c"))
-    if applied:
-        signed = F.when(F.col(applied), signed).otherwise(F.lit(0).cast("bigint"))
-    legs = legs.withColumn("delta_c", signed.cast("bigint"))
-    run = running_aggregate(legs, REQUEST_ORDER + ["leg"], "delta_c", "cum_c", F.to_date("requested_at"), ["account_id"])
-    acct = b.accounts("balance", "overdrawn_limit").select(
-        F.col("id").alias("account_id"),
-        (F.col("balance") * 100).cast("bigint").alias("start_c"),
-        (F.col("overdrawn_limit") * 100).cast("bigint").alias("limit_c"),
-    )
-    return run.join(acct, "account_id").withColumn("after_c", F.col("start_c") + F.col("cum_c"))
-
-
 def _cents_to_money(c: str, precision: int = 25):
     return (F.col(c).cast("decimal(38,0)") / 100).cast(f"decimal({precision},2)")
 
 
 def overdraft_breaches(b: Bank) -> DataFrame:
     """Requests whose debit, with every valid request applied in order, overdraws the source."""
-    legs = _with_running_balance(b, _legs(valid_requests(b)))
-    breaches = legs.filter((F.col("leg") == 0) & ~F.col("self_transfer") & (F.col("after_c") < -F.col("limit_c")))
-    first = breaches.agg(F.min(F.struct(*REQUEST_ORDER))).scalar()
+    requests = approval.number_requests(valid_requests(b), REQUEST_ORDER)
+    run = approval.running_balances(requests, b.accounts("balance", "overdrawn_limit"))
+    breaches = run.filter((F.col("from_account") != F.col("to_account")) & (F.col("after_c") < -F.col("limit_c")))
+    first = breaches.agg(F.min("seq")).scalar()
     return breaches.select(
         "request_id",
-        "account_id",
+        F.col("from_account").alias("account_id"),
         _cents_to_money("after_c").alias("balance_after"),
         (F.col("limit_c").cast("decimal(38,0)") / 100).cast("decimal(15,2)").alias("overdrawn_limit"),
-        (F.struct(*REQUEST_ORDER) == first).alias("first"),
+        (F.col("seq") == first).alias("first"),
     )
 
 
 def serial_transfer_approval(b: Bank) -> DataFrame:
-    """Approve or refuse requests one at a time in order, keeping every source above its overdraft limit.
-
-    A decision depends on every earlier approved request.  The serial answer
-    is the unique fixed point of "approve iff the balance before the request,
-    given the decisions so far, allows it"; iterating that rule in parallel
-    from "all approved" reaches it, and the earliest wrong decision moves
-    strictly later every round, so the loop ends.  Each round is one
-    distributed running sum; rounds stop when no decision changes.
-    """
-    legs = _legs(valid_requests(b)).withColumn("approved", F.lit(True))
-    while True:
-        run = _with_running_balance(b, legs, "approved")
-        # Balance before this request's leg = after the leg minus its own applied delta.
-        before_c = F.col("after_c") - F.col("delta_c")
-        debit = run.filter(F.col("leg") == 0).select(
-            "request_id",
-            F.when(F.col("self_transfer"), F.lit(True))
-            .otherwise(before_c - F.col("amount_c") >= -F.col("limit_c"))
-            .alias("decision"),
-            F.col("approved").alias("previous"),
-            before_c.alias("before_c"),
-            "amount_c",
-            "self_transfer",
-        ).checkpoint(eager=True)
-        changed = debit.filter(F.col("decision") != F.col("previous")).limit(1).count()
-        if changed == 0:
-            break
-        # Both legs of a request move money only if its debit is approved.
-        legs = legs.drop("approved").join(
-            debit.select("request_id", F.col("decision").alias("approved")), "request_id"
-        ).checkpoint(eager=True)
-    after = (
-        F.when(F.col("decision") & ~F.col("self_transfer"), F.col("before_c") - F.col("amount_c"))
-        .otherwise(F.col("before_c"))
-    )
-    return debit.select(
-        "request_id",
-        F.col("decision").alias("approved"),
-        (after.cast("decimal(38,0)") / 100).cast("decimal(25,2)").alias("balance_after"),
-    )
+    """Approve or refuse requests one at a time in order, keeping every source above its overdraft limit."""
+    accounts = b.accounts("balance", "overdrawn_limit")
+    decided = approval.decide(approval.number_requests(valid_requests(b), REQUEST_ORDER), accounts)
+    run = approval.running_balances(decided, accounts, F.col("approved"))
+    return run.select("request_id", "approved", _cents_to_money("after_c").alias("balance_after"))
