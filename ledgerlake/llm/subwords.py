@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"
 #: Characters and ids handled at once, and words remembered between batches; they bound a task's memory.
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 20
 SLICE_IDS = 1 << 19
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
 #: Words merged together; few enough for their arrays to stay in the processor's cache.
 ROUND_WORDS = 1 << 15
 _CHARS = 0x110000
