@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import anomaly, approx, fraud, graph, integrity, ledger, reconcile, reports
-from ledgerlake.plans import curation, posting
+from ledgerlake.plans import closing, curation, forecasting, merging, posting
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.tables import open_bank
 from ledgerlake.streaming import jobs as streams
@@ -354,3 +354,15 @@ def insert_missing_details(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def client_fraud_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return curation.client_fraud_cases(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "cases"))
+
+
+def end_of_day_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return closing.end_of_day_close(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "close"))
+
+
+def merge_duplicate_clients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return merging.merge_duplicate_clients(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "merge"))
+
+
+def cash_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return forecasting.cash_demand_forecast(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "cash"))

@@ -111,6 +111,34 @@ def commit_table(
     return vid
 
 
+def commit_together(frames: dict[str, DataFrame], root: str, tag: str = "") -> str:
+    """Write several tables as one new version of ``root``: readers see all of them change, or none."""
+    vid, rows = new_version_id(), {}
+    for name, df in frames.items():
+        rows[name] = _write_observed(df, f"{root}/versions/{vid}/{name}", None)
+    spark = next(iter(frames.values())).sparkSession
+    _publish(spark, f"{root}/_commits", _marker_name(vid, tag), {"version": vid, "tag": tag, "rows": rows})
+    return vid
+
+
+def read_together(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
+    """One of the tables that ``commit_together`` wrote, by default in the newest version."""
+    vid = version or current_version(spark, root)
+    if vid is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.parquet(f"{root}/versions/{vid}/{name}")
+
+
+def read_all_together(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table's rows in all versions, for tables of which each version holds only new rows."""
+    return spark.read.parquet(*[f"{root}/versions/{vid}/{name}" for vid in _commits(spark, root)])
+
+
+def tagged_version(spark: SparkSession, table_path: str, tag: str) -> str:
+    """The first version committed with this tag."""
+    return next(vid for vid, own in _commit_markers(spark, table_path) if own == tag)
+
+
 def _marker_name(vid: str, tag: str) -> str:
     # The tag is part of the name, so one listing answers "was this tag committed?".
     return f"{vid}~{tag}.json" if tag else f"{vid}.json"

@@ -57,9 +57,8 @@ def test_global_rank_only_over_top_rows(spark, sample):
     assert window < top  # the unpartitioned window sits above the top-n cut
 
 
-def test_running_flow_has_no_window_over_accounts(spark, sample):
+def test_running_flow_splits_busy_accounts(spark, sample):
     plan = executed_plan(jobs.running_account_flow(spark, sample))
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    # The only windows run over the carry table, one row per partition.
-    assert windows and all("account_id" not in line and "_part" in line for line in windows)
-
+    # Rows are summed within an account's bucket, and buckets by their totals; never all rows of an account.
+    assert windows and all("_bucket" in line for line in windows)
