@@ -10,6 +10,7 @@ request order), so a rerun produces the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -132,9 +133,10 @@ def assign_sequential_ids(b: Bank, requests: DataFrame | None = None) -> DataFra
     return number_after(req, _request_order(), start, "new_id").select("request_id", "new_id")
 
 
-def new_ledger_rows(b: Bank, requests: DataFrame) -> DataFrame:
-    start = b.raw("ledger_txn").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    return number_after(requests, _request_order(), start, "id").select(
+def new_ledger_rows(b: Bank, requests: DataFrame, highest: int | None = None, order: Sequence[str] = REQUEST_ORDER) -> DataFrame:
+    """One row per request, numbered in ``order`` after ``highest``, by default the highest id in the table."""
+    start = b.raw("ledger_txn").agg(F.coalesce(F.max("id"), F.lit(0))).scalar() if highest is None else highest
+    return number_after(requests, [F.col(c) for c in order], start, "id").select(
         "id",
         F.col("from_account").alias("account_id"),
         F.lit(schema.TRANSFER).cast("bigint").alias("type_id"),
@@ -144,9 +146,10 @@ def new_ledger_rows(b: Bank, requests: DataFrame) -> DataFrame:
     )
 
 
-def new_audit_rows(b: Bank, requests: DataFrame) -> DataFrame:
-    start = b.raw("audit_log").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    return number_after(requests, _request_order(), start, "id").select(
+def new_audit_rows(b: Bank, requests: DataFrame, highest: int | None = None, order: Sequence[str] = REQUEST_ORDER) -> DataFrame:
+    """One row per request, numbered in ``order`` after ``highest``, by default the highest id in the table."""
+    start = b.raw("audit_log").agg(F.coalesce(F.max("id"), F.lit(0))).scalar() if highest is None else highest
+    return number_after(requests, [F.col(c) for c in order], start, "id").select(
         "id",
         F.col("initiated_by").alias("user_id"),
         F.lit("TRANSFER").alias("type"),

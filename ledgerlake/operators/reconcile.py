@@ -127,7 +127,7 @@ def card_current_rates(b: Bank) -> DataFrame:
     )
 
 
-def _numbered_operations(b: Bank) -> tuple[DataFrame, DataFrame, list[Column]]:
+def numbered_operations(b: Bank) -> tuple[DataFrame, DataFrame, list[Column]]:
     """Ledger and audit rows, and the condition that pairs them.
 
     Audit rows carry no transaction id, so within each (type, amount, time)
@@ -156,7 +156,7 @@ def _numbered_operations(b: Bank) -> tuple[DataFrame, DataFrame, list[Column]]:
 
 def audit_reconciliation(b: Bank) -> DataFrame:
     """Pair ledger rows with audit rows on type, amount and time; report the rest."""
-    ledger, audit, paired = _numbered_operations(b)
+    ledger, audit, paired = numbered_operations(b)
     joined = ledger.join(audit, paired, "full_outer")
     matched = F.col("transaction_id").isNotNull() & F.col("audit_id").isNotNull()
     return joined.select(
@@ -174,7 +174,7 @@ def audit_reconciliation(b: Bank) -> DataFrame:
 
 def third_party_initiators(b: Bank) -> DataFrame:
     """Who initiated operations on accounts of others: how many, for how many clients and how much money."""
-    ledger, audit, paired = _numbered_operations(b)
+    ledger, audit, paired = numbered_operations(b)
     found = (
         ledger.join(audit, paired)
         .filter(F.col("initiator_id") != F.col("owner_id"))

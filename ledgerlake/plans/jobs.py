@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import anomaly, approx, fraud, graph, integrity, ledger, reconcile, reports
+from ledgerlake.operators import anomaly, approx, fraud, graph, integrity, ledger, near_matches, reconcile, reports
 from ledgerlake.plans import closing, curation, forecasting, merging, posting
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.tables import open_bank
 from ledgerlake.streaming import jobs as streams
+from ledgerlake.streaming import transfers
 
 
 def transactions_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +304,7 @@ def stream_withdrawal_outliers(spark: SparkSession, data_dir: str, out_dir: str
 
 def stream_transfer_posting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     b = open_bank(spark, data_dir)
-    return streams.stream_transfer_posting(spark, data_dir, b, out_dir or new_run_dir(spark, "posting-stream"))
+    return transfers.stream_transfer_posting(spark, data_dir, b, out_dir or new_run_dir(spark, "posting-stream"))
 
 
 def stream_hourly_volume_watermarked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -366,3 +367,12 @@ def merge_duplicate_clients(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def cash_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return forecasting.cash_demand_forecast(open_bank(spark, data_dir), out_dir or new_run_dir(spark, "cash"))
+
+
+def stream_transfer_approval(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    b = open_bank(spark, data_dir)
+    return transfers.stream_transfer_approval(spark, data_dir, b, out_dir or new_run_dir(spark, "approval-stream"))
+
+
+def audit_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_matches.audit_near_matches(open_bank(spark, data_dir))

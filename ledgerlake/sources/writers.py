@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -194,30 +195,38 @@ def read_table(spark: SparkSession, table_path: str, version: str | None = None)
     return spark.read.parquet(f"{table_path}/versions/{vid}")
 
 
-def append_batch(df: DataFrame, table_path: str, batch_id: str) -> bool:
+def append_batch(df: DataFrame, table_path: str, batch_id: str, extra: dict | None = None) -> bool:
     """Write ``df`` as batch ``batch_id`` unless that batch is already complete.
 
     Returns True when it wrote.  Each attempt writes its rows, then its marker;
     a crash in between leaves rows no reader sees, and the retry writes the
-    batch again under a new attempt.
+    batch again under a new attempt.  ``extra`` is stored in the marker.
     """
     spark = df.sparkSession
     if batch_complete(spark, table_path, batch_id):
         return False
     attempt = new_version_id()
     rows = _write_observed(df, f"{table_path}/batch={batch_id}/attempt={attempt}", None)
-    _publish(spark, f"{table_path}/_batches/{batch_id}", f"{attempt}.json", {"attempt": attempt, "rows": rows})
+    _publish(spark, f"{table_path}/_batches/{batch_id}", f"{attempt}.json", {"attempt": attempt, "rows": rows, **(extra or {})})
     return True
 
 
+def batch_info(spark: SparkSession, table_path: str, batch_id: str) -> dict:
+    """The marker of a complete batch: its first attempt, rows and extra values."""
+    folder = f"{table_path}/_batches/{batch_id}"
+    return _read_json(spark, f"{folder}/{_list_names(spark, folder)[0]}")
+
+
 def batch_complete(spark: SparkSession, table_path: str, batch_id: str) -> bool:
     return bool(_list_names(spark, f"{table_path}/_batches/{batch_id}"))
 
 
-def complete_attempts(spark: SparkSession, table_path: str, without: str | None = None) -> list[str]:
-    """Data folders of every complete batch but ``without`` (the first marked attempt of each)."""
+def complete_attempts(
+    spark: SparkSession, table_path: str, without: str | None = None, only: Iterable[str] | None = None
+) -> list[str]:
+    """Data folders of complete batches, all or ``only`` these, but ``without`` (the first marked attempt of each)."""
     folders = []
-    for batch in _list_names(spark, f"{table_path}/_batches"):
+    for batch in _list_names(spark, f"{table_path}/_batches") if only is None else only:
         if batch == without:
             continue
         marks = [n[:-5] for n in _list_names(spark, f"{table_path}/_batches/{batch}") if n.endswith(".json")]

@@ -21,35 +21,9 @@ from ledgerlake import schema
 from ledgerlake.functions.text import normal_type
 from ledgerlake.operators import fraud, ledger
 from ledgerlake.operators.common import type_name
-from ledgerlake.operators.sequence import number_after
 from ledgerlake.sources import writers
 from ledgerlake.sources.tables import Bank
-
-
-def table_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Stream one table's files, with its declared schema.
-
-    The table is ``<source_dir>/<table>.parquet``: a folder, whose part files
-    are streamed as they land, or a single file.  With ``file_glob`` it is all
-    files of ``source_dir`` with such a name.
-    """
-    reader = spark.readStream.schema(schema.struct(table)).option("maxFilesPerTrigger", files_per_batch)
-    folder = f"{source_dir}/{table}.parquet"
-    if not file_glob and writers.is_folder(spark, folder):
-        return reader.parquet(folder)
-    # Spark streams folders only, so a single file is picked by name in its folder.
-    return reader.option("pathGlobFilter", file_glob or f"{table}.parquet").parquet(source_dir)
-
-
-def _run(query_df: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:
-    q = (
-        query_df.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+from ledgerlake.streaming.sources import run_stream, table_stream
 
 
 def stream_ledger_ingest(
@@ -74,7 +48,7 @@ def stream_ledger_ingest(
             str(batch_id),
         )
 
-    _run(stream, f"{out_dir}/_checkpoint", handle)
+    run_stream(stream, f"{out_dir}/_checkpoint", handle)
     return writers.read_appended(spark, curated, schema.ddl("ledger_txn"))
 
 
@@ -86,7 +60,7 @@ def stream_audit_ingest(spark: SparkSession, source_dir: str, out_dir: str, file
     def handle(batch: DataFrame, batch_id: int) -> None:
         writers.append_batch(batch.withColumn("type", normal_type("type")), target, str(batch_id))
 
-    _run(stream, f"{out_dir}/_checkpoint", handle)
+    run_stream(stream, f"{out_dir}/_checkpoint", handle)
     return writers.read_appended(spark, target, schema.ddl("audit_log"))
 
 
@@ -108,7 +82,7 @@ def stream_suspicious_transactions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         writers.append_batch(fraud.flag_suspicious(batch, accounts, users, threshold, ratio), target, str(batch_id))
 
-    _run(stream, f"{out_dir}/_checkpoint", handle)
+    run_stream(stream, f"{out_dir}/_checkpoint", handle)
     return writers.read_appended(spark, target, ALERT_SCHEMA)
 
 
@@ -153,7 +127,7 @@ def stream_client_monthly_totals(
         merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
         writers.commit_table(merged, target, tag=tag)
 
-    _run(totals, f"{out_dir}/_checkpoint", handle, output_mode="update")
+    run_stream(totals, f"{out_dir}/_checkpoint", handle, output_mode="update")
     if writers.current_version(spark, target) is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return writers.read_table(spark, target)
@@ -217,80 +191,12 @@ def stream_withdrawal_outliers(
             rescored = kept.unionByName(rescored)
         writers.commit_table(rescored, alerts_path, tag=tag)
 
-    _run(rows, f"{out_dir}/_checkpoint", handle)
+    run_stream(rows, f"{out_dir}/_checkpoint", handle)
     if writers.current_version(spark, alerts_path) is None:
         return spark.createDataFrame([], OUTLIER_SCHEMA)
     return writers.read_table(spark, alerts_path)
 
 
-def stream_transfer_posting(
-    spark: SparkSession, source_dir: str, b: Bank, out_dir: str, file_glob: str | None = None
-) -> DataFrame:
-    """Post transfer requests as they arrive; final balances equal one batch posting.
-
-    Streaming deduplication on ``request_id`` (checkpointed state) hands each
-    request to exactly one micro-batch.  A batch posts its valid requests:
-    ledger and audit rows numbered after everything posted before, the posted
-    requests, and a new version of the balance table whose commit marker also
-    records the highest ids used.  A replayed batch sees the same input and the
-    same counters, so it rewrites nothing that is already complete.  Each
-    batch costs work in proportion to its own requests, not to the history.
-    """
-    stream = table_stream(spark, source_dir, "transfer_request", file_glob).dropDuplicates(["request_id"])
-    account_ids = ledger.key_ids(b, "account", "aid")
-    user_ids = ledger.key_ids(b, "bank_user", "uid")
-    paths = {k: f"{out_dir}/{k}" for k in ("ledger_txn", "audit_log", "quarantine", "posted", "balances")}
-    order = [F.col("requested_at"), F.col("request_id")]
-
-    def counters() -> tuple[int, int]:
-        if writers.current_version(spark, paths["balances"]):
-            info = writers.commit_info(spark, paths["balances"])
-            return info["ledger_max"], info["audit_max"]
-        ledger_max = b.raw("ledger_txn").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        audit_max = b.raw("audit_log").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        return int(ledger_max), int(audit_max)
-
-    def balances_now() -> DataFrame:
-        if writers.current_version(spark, paths["balances"]):
-            return writers.read_table(spark, paths["balances"])
-        return b.accounts("balance").select("id", F.col("balance").cast("decimal(25,2)").alias("balance"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if writers.has_commit_tagged(spark, paths["balances"], tag):
-            return
-        checked = (
-            batch.join(account_ids.withColumn("f_ok", F.lit(True)), batch.from_account == F.col("aid"), "left").drop("aid")
-            .join(account_ids.withColumn("t_ok", F.lit(True)), F.col("to_account") == F.col("aid"), "left").drop("aid")
-            .join(user_ids.withColumn("u_ok", F.lit(True)), F.col("initiated_by") == F.col("uid"), "left").drop("uid")
-        )
-        ok = F.col("f_ok").isNotNull() & F.col("t_ok").isNotNull() & F.col("u_ok").isNotNull()
-        valid = checked.filter(ok).select(*batch.columns).checkpoint(eager=True)
-        n = valid.count()
-        ledger_max, audit_max = counters()
-        writers.append_batch(checked.filter(~ok).select(*batch.columns), paths["quarantine"], tag)
-        rows = number_after(valid, order, ledger_max, "id")
-        writers.append_batch(
-            rows.select("id", F.col("from_account").alias("account_id"), F.lit(schema.TRANSFER).cast("bigint").alias("type_id"),
-                        "amount", F.col("requested_at").alias("transaction_date"), "request_id"),
-            paths["ledger_txn"], tag,
-        )
-        rows = number_after(valid, order, audit_max, "id")
-        writers.append_batch(
-            rows.select("id", F.col("initiated_by").alias("user_id"), F.lit("TRANSFER").alias("type"), "amount",
-                        F.col("requested_at").alias("transaction_date"), "request_id"),
-            paths["audit_log"], tag,
-        )
-        writers.append_batch(valid.select("request_id", "from_account", "to_account"), paths["posted"], tag)
-        updated = ledger.apply_balance_deltas(balances_now(), ledger.request_deltas(valid))
-        writers.commit_table(updated, paths["balances"], tag=tag, extra={"ledger_max": ledger_max + n, "audit_max": audit_max + n})
-
-    _run(stream, f"{out_dir}/_checkpoint", handle)
-    posted = writers.read_appended(spark, paths["posted"], "request_id bigint, from_account bigint, to_account bigint")
-    named = posted.select(F.col("from_account").alias("id")).unionByName(posted.select(F.col("to_account").alias("id"))).distinct()
-    return balances_now().join(named, "id", "left_semi").select(F.col("id").alias("account_id"), "balance")
-
-
 def stream_hourly_volume_watermarked(
     spark: SparkSession, source_dir: str, out_dir: str, watermark: str = "2 days", file_glob: str | None = None
 ) -> DataFrame:
@@ -319,7 +225,7 @@ def stream_hourly_volume_watermarked(
     def handle(batch: DataFrame, batch_id: int) -> None:
         writers.append_batch(batch, target, str(batch_id))
 
-    _run(hourly, f"{out_dir}/_checkpoint", handle)
+    run_stream(hourly, f"{out_dir}/_checkpoint", handle)
     return writers.read_appended(
         spark, target, "hour_start timestamp_ntz, hour_end timestamp_ntz, type_id bigint, txn_count bigint, total_amount decimal(25,2)"
     )

@@ -9,6 +9,7 @@ import pytest
 import compare
 from builders import frame, money, txn
 from ledgerlake.streaming import jobs as streams
+from ledgerlake.streaming import transfers
 from ledgerlake.sources.tables import open_bank
 
 
@@ -67,8 +68,8 @@ def test_transfer_posting_stream_equals_batch(spark, sample, workdir):
     land_in_slices(f"{sample}/transfer_request.parquet", landing, "transfer_request", 3, "request_id", repeat_slice=0)
     b = open_bank(spark, sample)
     out = f"{workdir}/posting"
-    streams.stream_transfer_posting(spark, landing, b, out, file_glob="transfer_request-*.parquet")
-    result = streams.stream_transfer_posting(spark, landing, b, out, file_glob="transfer_request-*.parquet")
+    transfers.stream_transfer_posting(spark, landing, b, out, file_glob="transfer_request-*.parquet")
+    result = transfers.stream_transfer_posting(spark, landing, b, out, file_glob="transfer_request-*.parquet")
     ok, msg = compare.compare(result, sample, "stream_transfer_posting")
     assert ok, msg
 
