@@ -195,7 +195,9 @@ def read_table(spark: SparkSession, table_path: str, version: str | None = None)
     return spark.read.parquet(f"{table_path}/versions/{vid}")
 
 
-def append_batch(df: DataFrame, table_path: str, batch_id: str, extra: dict | None = None) -> bool:
+def append_batch(
+    df: DataFrame, table_path: str, batch_id: str, extra: dict | None = None, partition_by: list[str] | None = None
+) -> bool:
     """Write ``df`` as batch ``batch_id`` unless that batch is already complete.
 
     Returns True when it wrote.  Each attempt writes its rows, then its marker;
@@ -206,7 +208,7 @@ def append_batch(df: DataFrame, table_path: str, batch_id: str, extra: dict | No
     if batch_complete(spark, table_path, batch_id):
         return False
     attempt = new_version_id()
-    rows = _write_observed(df, f"{table_path}/batch={batch_id}/attempt={attempt}", None)
+    rows = _write_observed(df, f"{table_path}/batch={batch_id}/attempt={attempt}", partition_by)
     _publish(spark, f"{table_path}/_batches/{batch_id}", f"{attempt}.json", {"attempt": attempt, "rows": rows, **(extra or {})})
     return True
 
