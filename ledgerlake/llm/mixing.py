@@ -137,7 +137,9 @@ def mix_to_weights(
     mixed = mixed.withColumn(place, _place(seed, F.col(epoch), col(id_col)))
     own_range = _range_of(F.col(place), leaf["ranges"])
     in_prefix = (own_range < leaf["cut"]) | ((own_range == leaf["cut"]) & (F.col(place) <= leaf["end"]))
-    return mixed.filter((F.col(epoch) < leaf["epochs"]) | in_prefix).drop(*names.values())
+    # An epoch begins only if a word of it can still be read.
+    begins = (leaf["epochs"] < max_epochs) & (leaf["rest"] >= 1)
+    return mixed.filter((F.col(epoch) < leaf["epochs"]) | (begins & in_prefix)).drop(*names.values())
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
