@@ -107,13 +107,12 @@ def subword_round_trip(spark: SparkSession, data_dir: str, model_path: str | Non
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as fh:
         model = fh.read()
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", subwords.encode(model, F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", subwords.decode(model, F.col("ids")).alias("decoded"))
-    return decoded.select(
+    there_and_back = docs.select("doc_id", subwords.round_trip(model, F.col("text")).alias("trip"))
+    return there_and_back.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.text", 256).alias("decoded_sha256"),
     )
 
 

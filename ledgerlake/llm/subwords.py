@@ -343,22 +343,43 @@ def _slices(texts, limit: int):
         yield part
 
 
+def _id_lists(ids: list[np.ndarray], counts: list[np.ndarray]):
+    import pyarrow as pa
+
+    ends = np.concatenate([[0], np.cumsum(np.concatenate([np.empty(0, np.int64), *counts]))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+
+
 def encode(model: bytes, text: Column) -> Column:
-    """Each text's ids as ``array<int>``, without begin or end ids.  Null and empty texts have none.
+    """Each text's ids as ``array<int>``, without begin or end ids.  Null and empty texts have none."""
+    import pyarrow as pa
+
+    def of(texts: pa.Array) -> pa.Array:
+        parts = [subwords(model).encode(part) for part in _slices(texts, SLICE_CHARS)]
+        return _id_lists([ids for ids, _ in parts], [counts for _, counts in parts])
+
+    of.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(of, "array<int>")(text)
+
+
+def round_trip(model: bytes, text: Column) -> Column:
+    """Each text's ``ids``, and the ``text`` that they decode to, in one pass.
 
-    The column counts as nondeterministic, so that Spark computes it once where several others build on it.
+    The column counts as nondeterministic, so that Spark computes it once where several others use it.
     """
     import pyarrow as pa
 
     def of(texts: pa.Array) -> pa.Array:
-        pieces = subwords(model)
-        parts = [pieces.encode(part) for part in _slices(texts, SLICE_CHARS)] or [(np.empty(0, np.int32), np.empty(0, np.int64))]
-        ids, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        all_ids, all_counts, decoded = [], [], [pa.array([], pa.string())]
+        for part in _slices(texts, SLICE_CHARS):
+            ids, counts = subwords(model).encode(part)
+            all_ids.append(ids)
+            all_counts.append(counts)
+            decoded.append(pa.array(subwords(model).decode(ids, counts), pa.binary()).cast(pa.string()))
+        return pa.StructArray.from_arrays([_id_lists(all_ids, all_counts), pa.concat_arrays(decoded)], ["ids", "text"])
 
     of.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(of, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(of, "struct<ids:array<int>,text:string>").asNondeterministic()(text)
 
 
 def decode(model: bytes, ids: Column) -> Column:

@@ -56,8 +56,10 @@ def test_slices_leave_no_text_out(spark, model, library, monkeypatch):
 
 def test_columns_handle_nulls_and_empty_tables(spark, model, library):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "zwei Wörter"), (3, "zwei Wörter")], "doc_id int, text string")
-    rows = docs.select("text", subwords.encode(model, F.col("text")).alias("ids"))
-    got = rows.select("ids", subwords.decode(model, F.col("ids")).alias("back")).collect()
+    text = F.col("text")
+    rows = docs.select(subwords.encode(model, text).alias("ids"), subwords.round_trip(model, text).alias("trip"))
+    got = rows.select("ids", subwords.decode(model, F.col("ids")).alias("back"), "trip").collect()
+    assert all((r.trip.ids, r.trip.text) == (r.ids, r.back) for r in got)
     assert [list(r.ids) for r in got] == [[], [], *[library.encode("zwei Wörter")] * 2]
     assert [r.back for r in got] == ["", "", "zwei Wörter", "zwei Wörter"]
     assert docs.limit(0).select(subwords.encode(model, F.col("text"))).count() == 0
@@ -65,4 +67,4 @@ def test_columns_handle_nulls_and_empty_tables(spark, model, library):
 
 def test_each_text_is_encoded_once(spark, data_root):
     plan = jobs.subword_round_trip(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("ArrowEvalPython") == 2 and "of(of(" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("of(text") == 1
