@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schema
 from ledgerlake.functions.text import ci_ai
 from ledgerlake.operators.integrity import VIOLATION_COLUMNS
+from ledgerlake.plans.parallel import map_jobs
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources import writers
 from ledgerlake.sources.tables import Bank
@@ -100,13 +101,17 @@ def check_slice(b: Bank, new: dict[str, DataFrame], root: str, slice_id: str) ->
     if writers.has_commit_tagged(b.spark, f"{root}/open", slice_id):
         return
     ensure_checkpoint_dir(b.spark)
-    new = {t: rows.distinct().checkpoint() for t, rows in new.items()}
-    findings = [b.spark.createDataFrame([], FINDING)]
-    unique = [(t, c) for t, c in schema.UNIQUE_KEYS if t in new]
-    for table, column in [(t, schema.key_column(t)) for t in new] + unique:
+    new = dict(zip(new, map_jobs(lambda rows: rows.distinct().checkpoint(), new.values()), strict=True))
+
+    def check_key(of: tuple[str, str]) -> DataFrame:
+        table, column = of
         keys, rows = KeySet(b, root, table, column), _keyed(new[table], table, column)
-        findings.append(_shared_keys(rows, keys, table, column, slice_id))
+        found = _shared_keys(rows, keys, table, column, slice_id)
         keys.add(rows, slice_id)
+        return found
+
+    unique = [(t, c) for t, c in schema.UNIQUE_KEYS if t in new]
+    findings = map_jobs(check_key, [(t, schema.key_column(t)) for t in new] + unique)
 
     waiting = [b.spark.createDataFrame([], OPEN)]
     before = writers.version_before(b.spark, f"{root}/open", slice_id)
@@ -123,7 +128,7 @@ def check_slice(b: Bank, new: dict[str, DataFrame], root: str, slice_id: str) ->
         else:
             known = b.raw(parent).select(F.col(schema.key_column(parent)).alias("parent")).distinct()
             findings.append(_findings(refs.join(known, "parent", "left_anti"), table, "foreign_key", column))
-    writers.append_batch(_union(findings), f"{root}/findings", slice_id)
+    writers.append_batch(_union([b.spark.createDataFrame([], FINDING), *findings]), f"{root}/findings", slice_id)
 
     # This slice's transactions are stored by now, so one look at the stored keys answers for all.
     still_open = _union(waiting).distinct().checkpoint()
