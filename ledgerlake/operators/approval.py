@@ -76,19 +76,23 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"request_id": rows["request_id"], "approved": approved})
 
 
-def _grouped(requests: DataFrame, tight: DataFrame, slice_requests: int) -> DataFrame:
-    """Requests that touch a tight account, with their ``group`` and ``slice``."""
+def _touching(requests: DataFrame, tight: DataFrame) -> DataFrame:
+    """Requests between two accounts of which one is tight; ``f`` and ``t`` are the tight ones."""
     ids = tight.select("id")
     sources, targets = ids.select(F.col("id").alias("from_account"), F.col("id").alias("f")), ids.select(
         F.col("id").alias("to_account"), F.col("id").alias("t")
     )
-    touching = (
+    return (
         requests.filter("from_account <> to_account")
         .select("request_id", "seq", "from_account", "to_account", "amount_c")
         .join(sources, "from_account", "left")
         .join(targets, "to_account", "left")
         .filter("f IS NOT NULL OR t IS NOT NULL")
     )
+
+
+def _grouped(touching: DataFrame, slice_requests: int) -> DataFrame:
+    """``touching`` with the ``group`` of linked tight accounts and the ``slice`` of the group."""
     both = touching.filter("f IS NOT NULL AND t IS NOT NULL")
     links = both.select(F.col("f").alias("src"), F.col("t").alias("dst"))
     links = links.unionByName(both.select(F.col("t").alias("src"), F.col("f").alias("dst"))).distinct()
@@ -112,7 +116,12 @@ def decide(requests: DataFrame, accounts: DataFrame, slice_requests: int = SLICE
     """
     ensure_checkpoint_dir(requests.sparkSession)
     tight = tight_accounts(requests, accounts).checkpoint()
-    events = _grouped(requests, tight, slice_requests).checkpoint()
+    touching = _touching(requests, tight).checkpoint()
+    if touching.count() <= slice_requests:
+        # One task can replay them all, so there is no need to look for groups.
+        events = touching.select("*", F.lit(0).alias("group"), F.lit(0).alias("slice"))
+    else:
+        events = _grouped(touching, slice_requests).checkpoint()
     last = events.agg(F.max("slice")).first()[0]
     decisions = None
     for number in range(0 if last is None else last + 1):
