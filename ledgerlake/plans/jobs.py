@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import anomaly, approx, fraud, graph, integrity, ledger, near_matches, reconcile, reports
+from ledgerlake.operators import anomaly, approx, fraud, graph, integrity, ledger, near_matches, reconcile, reports, returning
 from ledgerlake.plans import closing, curation, forecasting, merging, posting
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.tables import open_bank
@@ -376,3 +376,7 @@ def stream_transfer_approval(spark: SparkSession, data_dir: str, out_dir: str |
 
 def audit_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_matches.audit_near_matches(open_bank(spark, data_dir))
+
+
+def returning_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returning.returning_transfers(open_bank(spark, data_dir))
