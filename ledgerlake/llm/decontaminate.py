@@ -8,6 +8,8 @@ the original text follows from its word number.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,25 +27,43 @@ RESULT = (
 )
 
 
-def item_windows(items: list[tuple[int, bytes]], width: int) -> dict[bytes, list[int]]:
-    """Each window of item words, with a space at both ends, and the items that hold it."""
-    windows: dict[bytes, set[int]] = {}
-    for item_id, text in items:
-        words = plain_bytes(text).split()
-        for at in range(max(1, len(words) - width + 1) if words else 0):
-            windows.setdefault(b" " + b" ".join(words[at : at + width]) + b" ", set()).add(item_id)
-    return {w: sorted(ids) for w, ids in windows.items()}
-
+class ItemAutomaton:
+    """One automaton over the windows of all items, whose letters are word numbers.
 
-def _automaton(windows: dict[bytes, list[int]]):
-    import ahocorasick
+    A state for each word instead of each character keeps it about ten times smaller.
+    """
 
-    automaton = ahocorasick.Automaton()
-    for window, ids in windows.items():
-        automaton.add_word(window.decode("latin-1"), (window.count(b" ") - 1, ids))
-    if windows:
-        automaton.make_automaton()
-    return automaton
+    def __init__(self, items: list[tuple[int, bytes]], width: int):
+        import ahocorasick
+
+        self.numbers: dict[bytes, int] = {}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        several: dict[tuple[int, ...], set[int]] = {}
+        for item_id, text in items:
+            words = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in plain_bytes(text).split())
+            own = (min(len(words), width), {item_id})
+            for at in range(max(1, len(words) - width + 1) if words else 0):
+                window = words[at : at + width]
+                held = self.automaton.get(window, None)
+                if held is None:
+                    self.automaton.add_word(window, own)
+                elif window in several:
+                    several[window].add(item_id)
+                else:
+                    several[window] = held[1] | {item_id}
+                    self.automaton.add_word(window, (held[0], several[window]))
+        if len(self.automaton):
+            self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> list[tuple[int, tuple[int, set[int]]]]:
+        """Each window in ``words``: the number of its last word, its length and the items that hold it."""
+        if not words or not len(self.automaton):
+            return []
+        return list(self.automaton.iter(tuple([self.numbers.get(w, 0) for w in words])))
+
+
+#: The automaton that this Python worker built last, by its name, for the tasks that follow.
+_built: dict[str, ItemAutomaton] = {}
 
 
 def _runs(mask: np.ndarray) -> list[tuple[int, int]]:
@@ -51,22 +71,17 @@ def _runs(mask: np.ndarray) -> list[tuple[int, int]]:
     return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
-def scan_text(automaton, text: bytes | None, before: dict | None = None) -> dict:
+def scan_text(automaton: ItemAutomaton, text: bytes | None, before: dict | None = None) -> dict:
     """What one text shares with the automaton's items, added to an earlier pass's result."""
     plain = plain_bytes(text or b"")
     words = plain.split()
-    found, items = [], set(before["items"]) if before else set()
-    if words and len(automaton):
-        joined = b" " + b" ".join(words) + b" "
-        found = list(automaton.iter(joined.decode("latin-1")))
+    found, items = automaton.find(words), set(before["items"]) if before else set()
     if not found:
         return before or {"n_words": len(words), "n_hit": 0, "items": [], "spans": [], "word_runs": []}
     hit = np.zeros(len(words) + 1, dtype=np.int32)
-    spaces = np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == 32)
-    lasts = np.searchsorted(spaces, [end for end, _ in found])
-    for last, (_, (width, ids)) in zip(lasts, found, strict=True):
-        hit[last - width] += 1
-        hit[last] -= 1
+    for last, (width, ids) in found:
+        hit[last + 1 - width] += 1
+        hit[last + 1] -= 1
         items.update(ids)
     for run in before["word_runs"] if before else []:
         hit[run["start"]] += 1
@@ -87,21 +102,22 @@ def scan_text(automaton, text: bytes | None, before: dict | None = None) -> dict
     }
 
 
-def _scanner(shared, text: Column, before: Column | None) -> Column:
-    """A column that scans ``text`` for the windows in the broadcast ``shared``."""
+def _scanner(shared, width: int, text: Column, before: Column | None) -> Column:
+    """A column that scans ``text`` for windows of the items in the broadcast ``shared``."""
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_type
     from pyspark.sql.types import _parse_datatype_string
 
     arrow_type = to_arrow_type(_parse_datatype_string(RESULT))
-    built = []
+    name = uuid.uuid4().hex
 
     def scan(texts, earlier=None):
-        if not built:
-            built.append(_automaton(shared.value))
+        if name not in _built:
+            _built.clear()
+            _built[name] = ItemAutomaton(shared.value, width)
         texts = texts.cast(pa.binary()).to_pylist()
         earlier = earlier.to_pylist() if earlier is not None else [None] * len(texts)
-        return pa.array([scan_text(built[0], t, e) for t, e in zip(texts, earlier, strict=True)], arrow_type)
+        return pa.array([scan_text(_built[name], t, e) for t, e in zip(texts, earlier, strict=True)], arrow_type)
 
     if before is None:
 
@@ -148,9 +164,9 @@ def find_benchmark_passages(
     out = docs
     for k in range(passes):
         block = texts.filter(F.pmod(F.xxhash64("id"), F.lit(passes)) == k) if passes > 1 else texts
-        windows = item_windows([(r.id, r.text.encode()) for r in block.toLocalIterator()], window_words)
+        shared = spark.sparkContext.broadcast([(r.id, r.text.encode()) for r in block.toLocalIterator()])
         before = F.col(into) if k else None
-        out = out.withColumn(into, _scanner(spark.sparkContext.broadcast(windows), col(text_col), before))
+        out = out.withColumn(into, _scanner(shared, window_words, col(text_col), before))
         if k < passes - 1:
             ensure_checkpoint_dir(spark)
             out = out.checkpoint()
