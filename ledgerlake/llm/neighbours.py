@@ -2,10 +2,11 @@
 
 One more coordinate makes all vectors equally long, so that the largest inner
 product is the smallest distance.  Gaussian projections to a few dimensions keep
-distances up to a chi-square factor.  A kd-tree over the projected vectors is
-opened leaf by leaf, nearest first, and each leaf's vectors are verified in full.
-The search ends when the chi-square test says that a vector nearer than the
-k-th best would almost surely have been met.
+distances up to a chi-square factor.  A kd-tree gives the projected vectors in
+order of distance from the projected query, opening a leaf only when it may hold
+the next one, and in this order the vectors are verified in full.  The search
+ends when the chi-square test says that a vector nearer than the k-th best would
+almost surely have been met.
 
 Vectors are dealt by id into blocks of bounded size, each with a tree of its own.
 Queries stream through every block and their best finds are merged.
@@ -25,6 +26,8 @@ from ledgerlake.llm.texts import col
 
 BLOCK_ROWS = 25_000
 LEAF_ROWS = 128
+#: How many of the next projected neighbours are verified before the stopping test.
+STEP_ROWS = 32
 #: Even, so that the chi-square distribution has a closed form.
 PROJECTED = 8
 #: How sure the search is, for each neighbour, before it ends.
@@ -60,7 +63,9 @@ class ProjectedTree:
             order[a:b] = order[a:b][np.argpartition(here[:, axis], middle)]
             stack += [(a, a + middle), (a + middle, b)]
         self.ids, self.vectors = ids[order], vectors[order]
-        placed = placed[order]
+        self.placed = placed = placed[order]
+        #: How many vectors all searches have compared in full.
+        self.verified = 0
         self.low = np.array([placed[a:b].min(0) for a, b in self.bounds])
         self.high = np.array([placed[a:b].max(0) for a, b in self.bounds])
 
@@ -69,28 +74,45 @@ class ProjectedTree:
         length = float(query @ query)
         scaled = query * np.sqrt(self.longest / length)
         place = scaled @ self.directions[:-1]
-        outside = np.maximum(np.maximum(self.low - place, place - self.high), 0)
-        far = np.einsum("ij,ij->i", outside, outside)
-        order = far.argsort(kind="stable")
         ids, scores = np.empty(0, dtype=np.int64), np.empty(0)
-        at, step = 0, 4
-        while at < len(order):
-            rows = np.concatenate([np.arange(*self.bounds[leaf]) for leaf in order[at : at + step]])
+        for rows, next_far in self._by_distance(place):
+            self.verified += len(rows)
             rows = rows[self.ids[rows] != query_id]
             ids = np.concatenate([ids, self.ids[rows]])
             scores = np.concatenate([scores, self.vectors[rows] @ query])
             if len(ids) > k:
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
-            at, step = at + step, step * 2
-            if len(ids) == k and at < len(order):
+            if len(ids) == k and np.isfinite(next_far):
                 # The k-th best's squared distance from the query, both at the longest vector's length.
                 reach = 2 * self.longest - 2 * scores.min() * np.sqrt(self.longest / length)
-                if reach <= 0 or chi_square(far[order[at]] / reach) >= CERTAINTY:
+                if reach <= 0 or chi_square(next_far / reach) >= CERTAINTY:
                     break
         best = np.lexsort((ids, -scores))
         return ids[best], scores[best]
 
+    def _by_distance(self, place: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+        """All rows, a few at a time, by projected distance, each time with the squared distance of the next."""
+        outside = np.maximum(np.maximum(self.low - place, place - self.high), 0)
+        leaf_far = np.einsum("ij,ij->i", outside, outside)
+        leaves = leaf_far.argsort(kind="stable")
+        leaf_far = np.append(leaf_far[leaves], np.inf)
+        rows, far = np.empty(0, dtype=np.int64), np.empty(0)
+        opened, more, step = 0, 4, STEP_ROWS
+        while opened < len(leaves) or len(rows):
+            ready = int(np.searchsorted(far, leaf_far[opened], side="right"))
+            if ready < step and opened < len(leaves):
+                new = np.concatenate([np.arange(*self.bounds[leaf]) for leaf in leaves[opened : opened + more]])
+                gaps = self.placed[new] - place
+                rows, far = np.concatenate([rows, new]), np.concatenate([far, np.einsum("ij,ij->i", gaps, gaps)])
+                order = far.argsort(kind="stable")
+                rows, far = rows[order], far[order]
+                opened, more = min(opened + more, len(leaves)), more * 2
+                continue
+            now, rows = np.sort(rows[:step]), rows[step:]
+            far, step = far[step:], step + step // 2
+            yield now, min(far[0] if len(far) else np.inf, leaf_far[opened])
+
 
 def usable(vector: Column) -> Column:
     """True for vectors with only finite components, not all of them zero."""
