@@ -1,7 +1,9 @@
 """Lines that many documents repeat, counted in levelled sorted runs of line hashes.
 
 Every batch of documents adds one run: its distinct line hashes, in hash order,
-with the number of documents that hold each.  When a level has gathered
+with the number of documents that hold each.  Lines that are already known to be
+common need no more counting, so the batch is merge-anti-joined with those of the
+earlier runs first.  When a level has gathered
 ``fanout`` runs, they are merged into one run of the next level, so a line hash
 is rewritten only a logarithmic number of times and a lookup joins few runs.
 Documents lose the lines whose hashes the runs have counted often enough.  All
@@ -41,10 +43,14 @@ def line_hashes(docs: DataFrame, id_col: str, text_col: str, min_chars: int) ->
 
 
 class LineRuns:
-    """Runs of ``(h1, h2, n_docs)`` by level, each a Parquet folder sorted by hash."""
+    """Runs of ``(h1, h2, n_docs)`` by level, each a Parquet folder sorted by hash.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = 4):
-        self.spark, self.fanout = spark, fanout
+    A line that ``min_docs`` documents of one run hold is common.  It lies in a
+    folder of its own within the run, and later batches leave it out.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = 4, min_docs: int = 10):
+        self.spark, self.fanout, self.min_docs = spark, fanout, min_docs
         self.folder = folder or new_run_dir(spark, "line-runs")
         self.levels: list[list[str]] = [[]]
         self._written = 0
@@ -52,27 +58,42 @@ class LineRuns:
     def add(self, hashes: DataFrame) -> None:
         """Add a batch's run, then merge every level that is full."""
         once = hashes.select(*DOC, *HASH).distinct()
-        self._write(once.groupBy(*HASH).agg(F.count(F.lit(1)).alias("n_docs")), 0)
+        counts = once.groupBy(*HASH).agg(F.count(F.lit(1)).alias("n_docs"))
+        if self._paths():
+            # After counting, so that a line of very many documents is one row here.
+            common = self._rows(self._paths()).filter("common").select(*HASH)
+            counts = counts.join(common.hint("merge"), HASH, "left_anti")
+        self._write(counts, 0)
         level = 0
         while len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []
             self._write(self._merged(full), level + 1)
             level += 1
 
-    def common(self, min_docs: int) -> DataFrame:
-        """The hashes that ``min_docs`` documents or more hold over all runs."""
-        return self._merged([p for level in self.levels for p in level]).filter(F.col("n_docs") >= min_docs).select(*HASH)
+    def common(self, min_docs: int | None = None) -> DataFrame:
+        """The hashes that ``min_docs`` documents or more hold over all runs; no more than the runs' own ``min_docs``."""
+        min_docs = self.min_docs if min_docs is None else min_docs
+        if min_docs > self.min_docs:
+            raise ValueError(f"these runs count lines up to {self.min_docs} documents only, not {min_docs}")
+        return self._merged(self._paths()).filter(F.col("n_docs") >= min_docs).select(*HASH)
+
+    def _paths(self) -> list[str]:
+        return [path for level in self.levels for path in level]
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema("h1 bigint, h2 bigint, n_docs bigint, common boolean")
+        return reduce(DataFrame.unionByName, [reader.parquet(p) for p in paths])
 
     def _merged(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], "h1 bigint, h2 bigint, n_docs bigint")
-        runs = reduce(DataFrame.unionByName, [self.spark.read.parquet(p) for p in paths])
-        return runs.groupBy(*HASH).agg(F.sum("n_docs").alias("n_docs"))
+        return self._rows(paths).groupBy(*HASH).agg(F.sum("n_docs").alias("n_docs"))
 
     def _write(self, counts: DataFrame, level: int) -> None:
         path = f"{self.folder}/level-{level}/run-{self._written}"
         self._written += 1
-        counts.sortWithinPartitions(*HASH).write.parquet(path)
+        split = counts.withColumn("common", F.col("n_docs") >= self.min_docs)
+        split.sortWithinPartitions("common", *HASH).write.partitionBy("common").parquet(path)
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(path)
@@ -118,7 +139,7 @@ def drop_common_lines(
     names are replaced.
     """
     spark = docs.sparkSession
-    runs = runs or LineRuns(spark)
+    runs = runs or LineRuns(spark, min_docs=min_docs)
     path = new_run_dir(spark, "line-hashes")
     line_hashes(docs, id_col, text_col, min_chars).write.parquet(path)
     hashes = spark.read.parquet(path)
