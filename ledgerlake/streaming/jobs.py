@@ -1,15 +1,14 @@
 """Structured Streaming jobs over arriving ledger, audit and request files.
 
 Sources are Parquet files landing in a folder, read with the declared schema
-(``maxFilesPerTrigger`` files per micro-batch, in file-name order).  Progress
+(up to ``batch_bytes`` of files per micro-batch, oldest first).  Progress
 lives in the checkpoint folder; repeats of an id are dropped by streaming
 deduplication, whose state is also checkpointed; and every write happens in
 ``foreachBatch`` keyed by the batch id (``append_batch`` or a tagged commit),
 so a micro-batch replayed after a crash writes nothing twice.
 
 No watermark bounds the deduplication state, because late rows must still be
-kept; on a cluster use the RocksDB state store provider so that state lives on
-disk rather than in executor memory.
+kept; it lives in RocksDB, on the executors' disks rather than in their memory.
 """
 
 from __future__ import annotations
@@ -23,18 +22,24 @@ from ledgerlake.operators import fraud, ledger
 from ledgerlake.operators.common import type_name
 from ledgerlake.sources import writers
 from ledgerlake.sources.tables import Bank
-from ledgerlake.streaming.sources import run_stream, table_stream
+from ledgerlake.streaming.sources import BATCH_BYTES, run_stream, table_stream
 
 
 def stream_ledger_ingest(
-    spark: SparkSession, source_dir: str, accounts: DataFrame, out_dir: str, file_glob: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    accounts: DataFrame,
+    out_dir: str,
+    file_glob: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Ingest the ledger into a curated table; rows on unknown accounts or types are quarantined."""
-    stream = table_stream(spark, source_dir, "ledger_txn", file_glob).dropDuplicates(["id"])
+    stream = table_stream(spark, source_dir, "ledger_txn", file_glob, batch_bytes).dropDuplicates(["id"])
     account_ids = accounts.select(F.col("id").alias("account_id")).distinct()
     curated, quarantine = f"{out_dir}/curated", f"{out_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # both writes use it, and the stream's state is searched once
         tagged = batch.join(account_ids.withColumn("_known", F.lit(True)), "account_id", "left")
         ok = F.col("_known").isNotNull() & F.col("type_id").isin(*schema.TRANSACTION_TYPES)
         cols = [c for c, _ in schema.COLUMNS["ledger_txn"]]
@@ -47,6 +52,7 @@ def stream_ledger_ingest(
             quarantine,
             str(batch_id),
         )
+        batch.unpersist()
 
     run_stream(stream, f"{out_dir}/_checkpoint", handle)
     return writers.read_appended(spark, curated, schema.ddl("ledger_txn"))

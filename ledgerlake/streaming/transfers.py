@@ -113,7 +113,7 @@ def stream_transfer_approval(
     restarts change it.  Returns ``request_id, approved, balance_after``.
     """
     ensure_checkpoint_dir(spark)
-    stream = table_stream(spark, source_dir, "transfer_request", file_glob, files_per_batch).dropDuplicates(["request_id"])
+    stream = table_stream(spark, source_dir, "transfer_request", file_glob, files_per_batch=files_per_batch).dropDuplicates(["request_id"])
     balances, decisions = Balances(b, out_dir), f"{out_dir}/decisions"
 
     def handle(batch: DataFrame, number: int) -> None:

@@ -8,6 +8,7 @@ import pytest
 
 import compare
 from builders import frame, money, txn
+from ledgerlake.sources import writers
 from ledgerlake.streaming import jobs as streams
 from ledgerlake.streaming import transfers
 from ledgerlake.sources.tables import open_bank
@@ -34,14 +35,33 @@ def _landing(workdir, name):
     return path
 
 
+def _batches(spark, out):
+    return len(writers._list_names(spark, f"{out}/_checkpoint/commits"))
+
+
+def test_waiting_files_are_taken_together(spark, sample, workdir):
+    landing = _landing(workdir, "landing")
+    land_in_slices(f"{sample}/ledger_txn.parquet", landing, "ledger_txn", 6, "id", repeat_slice=3)
+    land_in_slices(f"{sample}/transfer_request.parquet", landing, "transfer_request", 6, "request_id", repeat_slice=3)
+    land_in_slices(f"{sample}/audit_log.parquet", landing, "audit_log", 6, "id", repeat_slice=3)
+    b, glob = open_bank(spark, sample), {"file_glob": "ledger_txn-*.parquet"}
+    runs = {
+        "stream_ledger_ingest": lambda out: streams.stream_ledger_ingest(spark, landing, b.raw("account"), out, **glob),
+    }
+    for name, run in runs.items():
+        ok, msg = compare.compare(run(f"{workdir}/{name}"), sample, name)
+        assert ok, msg
+        assert _batches(spark, f"{workdir}/{name}") == 1, name
+
+
 def test_ledger_ingest_restart_and_replay(spark, sample, workdir):
     landing = _landing(workdir, "landing")
     land_in_slices(f"{sample}/ledger_txn.parquet", landing, "ledger_txn", 4, "id", repeat_slice=1)
     out = f"{workdir}/ingest"
     b = open_bank(spark, sample)
-    streams.stream_ledger_ingest(spark, landing, b.raw("account"), out, file_glob="ledger_txn-*.parquet")
+    streams.stream_ledger_ingest(spark, landing, b.raw("account"), out, file_glob="ledger_txn-*.parquet", batch_bytes=1)
     # Restart on the same checkpoint with nothing new: no row is written twice.
-    result = streams.stream_ledger_ingest(spark, landing, b.raw("account"), out, file_glob="ledger_txn-*.parquet")
+    result = streams.stream_ledger_ingest(spark, landing, b.raw("account"), out, file_glob="ledger_txn-*.parquet", batch_bytes=1)
     ok, msg = compare.compare(result, sample, "stream_ledger_ingest")
     assert ok, msg
     assert result.count() == result.select("id").distinct().count()
