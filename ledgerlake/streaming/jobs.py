@@ -96,7 +96,7 @@ TOTALS_SCHEMA = "user_id bigint, year int, month int, transaction_type string, t
 
 
 def stream_client_monthly_totals(
-    spark: SparkSession, source_dir: str, b: Bank, out_dir: str, file_glob: str | None = None
+    spark: SparkSession, source_dir: str, b: Bank, out_dir: str, file_glob: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Maintain per-client monthly totals by type, updated in place as rows arrive.
 
@@ -109,7 +109,7 @@ def stream_client_monthly_totals(
         owners, "user_id", "left_semi"
     )
     rows = (
-        table_stream(spark, source_dir, "ledger_txn", file_glob)
+        table_stream(spark, source_dir, "ledger_txn", file_glob, batch_bytes)
         .dropDuplicates(["id"])
         .filter(F.col("type_id").isin(*schema.TRANSACTION_TYPES))
         .join(acct, "account_id")
@@ -130,8 +130,10 @@ def stream_client_monthly_totals(
         current = (
             writers.read_table(spark, target) if writers.current_version(spark, target) else spark.createDataFrame([], TOTALS_SCHEMA)
         )
+        changed.persist()
         merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
         writers.commit_table(merged, target, tag=tag)
+        changed.unpersist()
 
     run_stream(totals, f"{out_dir}/_checkpoint", handle, output_mode="update")
     if writers.current_version(spark, target) is None:

@@ -47,6 +47,7 @@ def test_waiting_files_are_taken_together(spark, sample, workdir):
     b, glob = open_bank(spark, sample), {"file_glob": "ledger_txn-*.parquet"}
     runs = {
         "stream_ledger_ingest": lambda out: streams.stream_ledger_ingest(spark, landing, b.raw("account"), out, **glob),
+        "stream_client_monthly_totals": lambda out: streams.stream_client_monthly_totals(spark, landing, b, out, **glob),
     }
     for name, run in runs.items():
         ok, msg = compare.compare(run(f"{workdir}/{name}"), sample, name)
@@ -75,7 +76,7 @@ def test_alerts_and_totals_with_many_batches(spark, sample, workdir):
     alerts = streams.stream_suspicious_transactions(spark, landing, b, f"{workdir}/alerts", file_glob=glob)
     ok, msg = compare.compare(alerts, sample, "stream_suspicious_transactions")
     assert ok, msg
-    totals = streams.stream_client_monthly_totals(spark, landing, b, f"{workdir}/totals", file_glob=glob)
+    totals = streams.stream_client_monthly_totals(spark, landing, b, f"{workdir}/totals", file_glob=glob, batch_bytes=1)
     ok, msg = compare.compare(totals, sample, "stream_client_monthly_totals")
     assert ok, msg
     outliers = streams.stream_withdrawal_outliers(spark, landing, b, f"{workdir}/outliers", file_glob=glob)
