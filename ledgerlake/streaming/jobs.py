@@ -13,7 +13,7 @@ kept; it lives in RocksDB, on the executors' disks rather than in their memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schema
@@ -205,35 +205,93 @@ def stream_withdrawal_outliers(
     return writers.read_table(spark, alerts_path)
 
 
+HOURLY_SCHEMA = (
+    "hour_start timestamp_ntz, hour_end timestamp_ntz, type_id bigint, txn_count bigint, total_amount decimal(25,2)"
+)
+
+
+def _late_limits(files: list, behind: str, latest: str) -> tuple[list[tuple[str, str]], str, str]:
+    """For each file, oldest first, the latest time seen when its hours were last closed.
+
+    ``latest`` is the latest time of all files so far and ``behind`` that of all but the
+    last: a file's own arrival closes hours only after its rows are counted.
+    """
+    limits = []
+    for f in sorted(files, key=lambda f: (f.arrived, f.file)):
+        limits.append((f.file, behind))
+        behind, latest = latest, max(latest, f.latest or latest)
+    return limits, behind, latest
+
+
 def stream_hourly_volume_watermarked(
-    spark: SparkSession, source_dir: str, out_dir: str, watermark: str = "2 days", file_glob: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    watermark: str = "2 days",
+    file_glob: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Hourly volume by type over event time; an hour closes once the watermark passes it.
 
     Rows whose time is older than the watermark (the latest time seen minus
     ``watermark``) when they arrive are dropped, so each closed hour is final.
     A row counts as late only once hours as old as its own have been closed.
+
+    The watermark moves with every file, so how files are grouped into
+    micro-batches changes no hour.  Each batch commits, as one version, the hours
+    it closes and the rows of hours still open; a repeat of a row in a closed hour
+    is late, so only open rows are searched for repeats.
     """
-    stream = table_stream(spark, source_dir, "ledger_txn", file_glob).dropDuplicates(["id"])
-    hourly = (
-        stream.withColumn("event_time", F.col("transaction_date").cast("timestamp"))
-        .withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "type_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("txn_count"), F.sum("amount").cast("decimal(25,2)").alias("total_amount"))
-        .select(
-            F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("hour_end"),
-            "type_id",
-            "txn_count",
-            "total_amount",
-        )
+    stream = table_stream(spark, source_dir, "ledger_txn", file_glob, batch_bytes).select(
+        "id",
+        "type_id",
+        "amount",
+        "transaction_date",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("arrived"),
     )
-    target = f"{out_dir}/hourly_volume"
+    root = f"{out_dir}/hourly_volume"
+    columns = ["id", "type_id", "amount", "transaction_date"]
+    start = F.date_trunc("hour", "transaction_date").cast("timestamp_ntz")
+    end = start + F.expr("INTERVAL 1 hour")
+
+    def passed(latest: Column) -> Column:
+        return end <= latest.cast("timestamp_ntz") - F.expr(f"INTERVAL {watermark}")
+
+    def state() -> tuple[str, str]:
+        if writers.current_version(spark, root) is None:
+            return ("0001-01-03 00:00:00",) * 2
+        info = writers.commit_info(spark, root)
+        return info["behind"], info["latest"]
+
+    def close(rows: DataFrame, behind: str, latest: str, tag: str) -> None:
+        over = passed(F.lit(behind))
+        hours = (
+            rows.filter(over)
+            .groupBy(start.alias("hour_start"), end.alias("hour_end"), "type_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("txn_count"), F.sum("amount").cast("decimal(25,2)").alias("total_amount"))
+        )
+        frames = {"hours": hours, "open": rows.filter(~over)}
+        writers.commit_together(frames, root, tag, {"behind": behind, "latest": latest})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        writers.append_batch(batch, target, str(batch_id))
+        tag = f"batch-{batch_id}"
+        if writers.has_commit_tagged(spark, root, tag):
+            return
+        latest = F.date_format(F.max("transaction_date"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("latest")
+        limits, *seen = _late_limits(batch.groupBy("file", "arrived").agg(latest).collect(), *state())
+        late = passed(F.col("limit"))
+        rows = batch.filter("transaction_date IS NOT NULL")
+        rows = rows.join(F.broadcast(spark.createDataFrame(limits, "file string, limit string")), "file").filter(~late).select(*columns)
+        if writers.current_version(spark, root):
+            rows = writers.read_together(spark, root, "open").unionByName(rows)
+        close(rows.dropDuplicates(["id"]), *seen, tag)
 
-    run_stream(hourly, f"{out_dir}/_checkpoint", handle)
-    return writers.read_appended(
-        spark, target, "hour_start timestamp_ntz, hour_end timestamp_ntz, type_id bigint, txn_count bigint, total_amount decimal(25,2)"
-    )
+    run_stream(stream, f"{out_dir}/_checkpoint", handle)
+    if writers.current_version(spark, root) is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    behind, latest = state()
+    if behind != latest:
+        # Nothing more waits, so the last file closes its hours too.
+        close(writers.read_together(spark, root, "open"), latest, latest, "")
+    return writers.read_all_together(spark, root, "hours")

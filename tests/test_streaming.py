@@ -112,7 +112,11 @@ def test_hourly_volume_drops_only_rows_behind_the_watermark(spark, workdir):
         path = os.path.join(landing, f"ledger_txn-{n}.parquet")
         pq.write_table(frame(spark, "ledger_txn", rows).toArrow(), path)
         os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
-    hourly = streams.stream_hourly_volume_watermarked(spark, landing, f"{workdir}/hourly", file_glob="ledger_txn-*.parquet")
-    got = {(r.hour_start, r.type_id): (r.txn_count, r.total_amount) for r in hourly.collect()}
-    assert hourly.count() == len(got)
-    assert got == {(day(10), 2): (2, money(15)), (day(10), 1): (1, money(7)), (day(9), 2): (1, money(3))}
+    # Together or one by one, the files give the same hours.
+    for name, size, batches in (("together", {}, 1), ("single", {"batch_bytes": 1}, 3)):
+        root = f"{workdir}/{name}"
+        hourly = streams.stream_hourly_volume_watermarked(spark, landing, root, file_glob="ledger_txn-*.parquet", **size)
+        got = {(r.hour_start, r.type_id): (r.txn_count, r.total_amount) for r in hourly.collect()}
+        assert hourly.count() == len(got)
+        assert got == {(day(10), 2): (2, money(15)), (day(10), 1): (1, money(7)), (day(9), 2): (1, money(3))}
+        assert _batches(spark, root) == batches
