@@ -17,7 +17,7 @@ from ledgerlake.operators import approval, ledger
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources import writers
 from ledgerlake.sources.tables import Bank
-from ledgerlake.streaming.sources import run_stream, table_stream
+from ledgerlake.streaming.sources import BATCH_BYTES, run_stream, table_stream
 
 #: Micro-batches whose changes are read together before they are folded into the opening balances.
 FOLD_AFTER = 50
@@ -84,7 +84,7 @@ def _post(b: Bank, out_dir: str, balances: Balances, batch: int, requests: DataF
 
 
 def stream_transfer_posting(
-    spark: SparkSession, source_dir: str, b: Bank, out_dir: str, file_glob: str | None = None
+    spark: SparkSession, source_dir: str, b: Bank, out_dir: str, file_glob: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Post transfer requests as they arrive; final balances equal one batch posting.
 
@@ -92,7 +92,7 @@ def stream_transfer_posting(
     request to exactly one micro-batch.
     """
     ensure_checkpoint_dir(spark)
-    stream = table_stream(spark, source_dir, "transfer_request", file_glob).dropDuplicates(["request_id"])
+    stream = table_stream(spark, source_dir, "transfer_request", file_glob, batch_bytes).dropDuplicates(["request_id"])
     balances = Balances(b, out_dir)
 
     def handle(batch: DataFrame, number: int) -> None:

@@ -48,6 +48,9 @@ def test_waiting_files_are_taken_together(spark, sample, workdir):
     runs = {
         "stream_ledger_ingest": lambda out: streams.stream_ledger_ingest(spark, landing, b.raw("account"), out, **glob),
         "stream_client_monthly_totals": lambda out: streams.stream_client_monthly_totals(spark, landing, b, out, **glob),
+        "stream_transfer_posting": lambda out: transfers.stream_transfer_posting(
+            spark, landing, b, out, "transfer_request-*.parquet"
+        ),
     }
     for name, run in runs.items():
         ok, msg = compare.compare(run(f"{workdir}/{name}"), sample, name)
@@ -89,8 +92,8 @@ def test_transfer_posting_stream_equals_batch(spark, sample, workdir):
     land_in_slices(f"{sample}/transfer_request.parquet", landing, "transfer_request", 3, "request_id", repeat_slice=0)
     b = open_bank(spark, sample)
     out = f"{workdir}/posting"
-    transfers.stream_transfer_posting(spark, landing, b, out, file_glob="transfer_request-*.parquet")
-    result = transfers.stream_transfer_posting(spark, landing, b, out, file_glob="transfer_request-*.parquet")
+    transfers.stream_transfer_posting(spark, landing, b, out, file_glob="transfer_request-*.parquet", batch_bytes=1)
+    result = transfers.stream_transfer_posting(spark, landing, b, out, file_glob="transfer_request-*.parquet", batch_bytes=1)
     ok, msg = compare.compare(result, sample, "stream_transfer_posting")
     assert ok, msg
 
