@@ -148,7 +148,14 @@ OUTLIER_SCHEMA = (
 
 
 def stream_withdrawal_outliers(
-    spark: SparkSession, source_dir: str, b: Bank, out_dir: str, warn=2, critical=3, file_glob: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    b: Bank,
+    out_dir: str,
+    warn=2,
+    critical=3,
+    file_glob: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the withdrawal alert list current as withdrawals arrive.
 
@@ -162,7 +169,7 @@ def stream_withdrawal_outliers(
     )
     names = b.users("name").select(F.col("id").alias("user_id"), "name")
     rows = (
-        table_stream(spark, source_dir, "ledger_txn", file_glob)
+        table_stream(spark, source_dir, "ledger_txn", file_glob, batch_bytes)
         .dropDuplicates(["id"])
         .filter(F.col("type_id") == schema.WITHDRAWAL)
         .join(acct, "account_id")
@@ -176,6 +183,7 @@ def stream_withdrawal_outliers(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         writers.append_batch(batch, store, tag)
+        batch = spark.read.parquet(*writers.complete_attempts(spark, store, only=[tag]))
         if writers.has_commit_tagged(spark, alerts_path, tag):
             return
         if not writers.has_commit_tagged(spark, stats_path, tag):

@@ -48,6 +48,7 @@ def test_waiting_files_are_taken_together(spark, sample, workdir):
     runs = {
         "stream_ledger_ingest": lambda out: streams.stream_ledger_ingest(spark, landing, b.raw("account"), out, **glob),
         "stream_client_monthly_totals": lambda out: streams.stream_client_monthly_totals(spark, landing, b, out, **glob),
+        "stream_withdrawal_outliers": lambda out: streams.stream_withdrawal_outliers(spark, landing, b, out, **glob),
         "stream_transfer_posting": lambda out: transfers.stream_transfer_posting(
             spark, landing, b, out, "transfer_request-*.parquet"
         ),
@@ -82,7 +83,7 @@ def test_alerts_and_totals_with_many_batches(spark, sample, workdir):
     totals = streams.stream_client_monthly_totals(spark, landing, b, f"{workdir}/totals", file_glob=glob, batch_bytes=1)
     ok, msg = compare.compare(totals, sample, "stream_client_monthly_totals")
     assert ok, msg
-    outliers = streams.stream_withdrawal_outliers(spark, landing, b, f"{workdir}/outliers", file_glob=glob)
+    outliers = streams.stream_withdrawal_outliers(spark, landing, b, f"{workdir}/outliers", file_glob=glob, batch_bytes=1)
     ok, msg = compare.compare(outliers, sample, "stream_withdrawal_outliers")
     assert ok, msg
 
