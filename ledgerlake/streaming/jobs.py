@@ -77,10 +77,17 @@ ALERT_SCHEMA = (
 
 
 def stream_suspicious_transactions(
-    spark: SparkSession, source_dir: str, b: Bank, out_dir: str, threshold=5000, ratio="0.8", file_glob: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    b: Bank,
+    out_dir: str,
+    threshold=5000,
+    ratio="0.8",
+    file_glob: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Raise the three fraud-rule alerts as ledger rows arrive; each id alerted once."""
-    stream = table_stream(spark, source_dir, "ledger_txn", file_glob).dropDuplicates(["id"])
+    stream = table_stream(spark, source_dir, "ledger_txn", file_glob, batch_bytes).dropDuplicates(["id"])
     accounts = b.accounts("owner", "iban", "withdrawal_limit", "transfer_limit")
     users = b.users("name", "email")
     target = f"{out_dir}/alerts"

@@ -47,6 +47,7 @@ def test_waiting_files_are_taken_together(spark, sample, workdir):
     b, glob = open_bank(spark, sample), {"file_glob": "ledger_txn-*.parquet"}
     runs = {
         "stream_ledger_ingest": lambda out: streams.stream_ledger_ingest(spark, landing, b.raw("account"), out, **glob),
+        "stream_suspicious_transactions": lambda out: streams.stream_suspicious_transactions(spark, landing, b, out, **glob),
         "stream_client_monthly_totals": lambda out: streams.stream_client_monthly_totals(spark, landing, b, out, **glob),
         "stream_withdrawal_outliers": lambda out: streams.stream_withdrawal_outliers(spark, landing, b, out, **glob),
         "stream_transfer_posting": lambda out: transfers.stream_transfer_posting(
@@ -77,7 +78,7 @@ def test_alerts_and_totals_with_many_batches(spark, sample, workdir):
     land_in_slices(f"{sample}/ledger_txn.parquet", landing, "ledger_txn", 5, "id", repeat_slice=2)
     b = open_bank(spark, sample)
     glob = "ledger_txn-*.parquet"
-    alerts = streams.stream_suspicious_transactions(spark, landing, b, f"{workdir}/alerts", file_glob=glob)
+    alerts = streams.stream_suspicious_transactions(spark, landing, b, f"{workdir}/alerts", file_glob=glob, batch_bytes=1)
     ok, msg = compare.compare(alerts, sample, "stream_suspicious_transactions")
     assert ok, msg
     totals = streams.stream_client_monthly_totals(spark, landing, b, f"{workdir}/totals", file_glob=glob, batch_bytes=1)
