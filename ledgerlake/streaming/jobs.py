@@ -58,9 +58,11 @@ def stream_ledger_ingest(
     return writers.read_appended(spark, curated, schema.ddl("ledger_txn"))
 
 
-def stream_audit_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str | None = None) -> DataFrame:
+def stream_audit_ingest(
+    spark: SparkSession, source_dir: str, out_dir: str, file_glob: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Append the audit trail with operation types trimmed and upper-cased."""
-    stream = table_stream(spark, source_dir, "audit_log", file_glob).dropDuplicates(["id"])
+    stream = table_stream(spark, source_dir, "audit_log", file_glob, batch_bytes).dropDuplicates(["id"])
     target = f"{out_dir}/audit_log"
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -50,6 +50,7 @@ def test_waiting_files_are_taken_together(spark, sample, workdir):
         "stream_suspicious_transactions": lambda out: streams.stream_suspicious_transactions(spark, landing, b, out, **glob),
         "stream_client_monthly_totals": lambda out: streams.stream_client_monthly_totals(spark, landing, b, out, **glob),
         "stream_withdrawal_outliers": lambda out: streams.stream_withdrawal_outliers(spark, landing, b, out, **glob),
+        "stream_audit_ingest": lambda out: streams.stream_audit_ingest(spark, landing, out, "audit_log-*.parquet"),
         "stream_transfer_posting": lambda out: transfers.stream_transfer_posting(
             spark, landing, b, out, "transfer_request-*.parquet"
         ),
