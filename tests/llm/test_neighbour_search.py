@@ -40,6 +40,22 @@ def test_every_row_comes_once_in_order_of_distance(rows, k):
     assert len(tree.search(0, vectors[0], k)[0]) == min(k, rows - 1)
 
 
+def test_searching_together_saves_work_and_keeps_ties():
+    """Few vectors of other clusters are compared, and of many equal vectors the smallest ids are found."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(150, 64))
+    vectors = np.repeat(centres, 100, axis=0) + 0.2 * rng.normal(size=(15_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    ids = rng.permutation(15_000)
+    tree, asked = neighbours.ProjectedTree(ids, vectors), np.arange(0, 15_000, 100)
+    of, found, scores = tree.search_all(ids[asked], vectors[asked], 10)
+    hits = [len(set(found[of == n]) & set(nearest(ids, vectors, ids[q], vectors[q], 10))) for n, q in enumerate(asked)]
+    assert len(of) == 1_500 and sum(hits) >= 0.95 * 1_500
+    assert tree.verified < 0.1 * len(asked) * 15_000
+    equal = neighbours.ProjectedTree(rng.permutation(1_000), np.ones((1_000, 4)))
+    assert equal.search(1, np.ones(4), 3)[0].tolist() == [0, 2, 3]
+
+
 def test_ties_repeats_and_an_empty_table(spark):
     """Equal vectors rank by id, a repeated row counts once, and unusable vectors take no part."""
     rows = [(i, [1.0, 0.0]) for i in range(8)] + [(3, [1.0, 0.0]), (20, [0.5, 0.0]), (21, None), (22, [0.0, 0.0]), (23, [float("nan"), 1.0])]
