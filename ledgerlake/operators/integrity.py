@@ -57,20 +57,29 @@ def check_not_null(b: Bank) -> DataFrame:
 
 
 def check_primary_keys(b: Bank) -> DataFrame:
-    """Key values held by two or more rows, telling exact repeats from conflicts."""
+    """Key values held by two or more rows, telling exact repeats from conflicts.
+
+    All rows are only counted by key.  The keys that repeat are written first:
+    their size is then known, so while they are few, Spark finds and compares
+    their rows without shuffling any table.
+    """
+    counted = [
+        b.raw(table).groupBy(F.lit(table).alias("table_name"), F.col(schema.key_column(table)).alias("key")).count() for table in schema.TABLES
+    ]
+    path = new_run_dir(b.spark, "repeated-keys")
+    _union(counted).filter("key IS NOT NULL AND count >= 2").select("table_name", "key").write.parquet(path)
     frames = []
     for table in schema.TABLES:
         key = schema.key_column(table)
         cols = [c for c, _ in schema.COLUMNS[table]]
+        repeated = b.spark.read.parquet(path).filter(F.col("table_name") == table).select(F.col("key").alias(key))
         frames.append(
             b.raw(table)
-            .filter(F.col(key).isNotNull())
+            .join(repeated, key, "left_semi")
+            .groupBy(*cols)
+            .agg(F.count(F.lit(1)).alias("same"))
             .groupBy(key)
-            .agg(
-                F.count(F.lit(1)).alias("copies"),
-                F.count_distinct(F.struct(*cols)).alias("variants"),
-            )
-            .filter(F.col("copies") >= 2)
+            .agg(F.sum("same").alias("copies"), F.count(F.lit(1)).alias("variants"))
             .select(
                 F.lit(table).alias("table_name"),
                 F.lit("primary_key").alias("rule"),

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from ledgerlake import schema
 from ledgerlake.plans import jobs
 
 
@@ -62,3 +63,8 @@ def test_running_flow_splits_busy_accounts(spark, sample):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     # Rows are summed within an account's bucket, and buckets by their totals; never all rows of an account.
     assert windows and all("_bucket" in line for line in windows)
+
+
+def test_key_check_compares_whole_rows_of_repeated_keys_only(spark, sample):
+    plan = executed_plan(jobs.check_primary_keys(spark, sample))
+    assert plan.count("BroadcastHashJoin") >= len(schema.TABLES) and "SortMergeJoin" not in plan
