@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerlake import schema
+from ledgerlake.operators import fraud
 from ledgerlake.plans import jobs
 
 
@@ -65,6 +66,12 @@ def test_running_flow_splits_busy_accounts(spark, sample):
     assert windows and all("_bucket" in line for line in windows)
 
 
+def test_running_flow_has_as_many_tasks_as_its_rows_need(spark, sample, monkeypatch):
+    rows = spark.read.parquet(f"{sample}/ledger_txn.parquet").count()
+    monkeypatch.setattr(fraud, "FLOW_ROWS", rows // 20)
+    assert f", {rows // (rows // 20) + 1}), REPARTITION_BY_NUM" in executed_plan(jobs.running_account_flow(spark, sample))
+
+
 def test_key_check_compares_whole_rows_of_repeated_keys_only(spark, sample):
     plan = executed_plan(jobs.check_primary_keys(spark, sample))
     assert plan.count("BroadcastHashJoin") >= len(schema.TABLES) and "SortMergeJoin" not in plan
