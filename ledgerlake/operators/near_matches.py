@@ -26,15 +26,16 @@ RANGE = 600_000_000
 def unmatched_operations(b: Bank) -> DataFrame:
     """Ledger and audit rows without an exact partner: ``is_audit, id, type, amount, date, client_id, at``."""
     ledger, audit, paired = numbered_operations(b)
-    columns = ["type", "amount", F.col("transaction_date").alias("date")]
-    at = F.unix_micros(F.col("date").cast("timestamp")).alias("at")
-    left = ledger.join(audit, paired, "left_anti").select(
-        F.lit(False).alias("is_audit"), F.col("transaction_id").alias("id"), *columns, F.col("owner_id").alias("client_id")
-    )
-    right = audit.join(ledger, paired, "left_anti").select(
-        F.lit(True).alias("is_audit"), F.col("audit_id").alias("id"), *columns, F.col("initiator_id").alias("client_id")
-    )
-    return left.unionByName(right).select("*", at)
+    # One join finds what either side lacks, so each table is numbered and shuffled once.
+    alone = ledger.join(audit, paired, "full_outer").filter(F.col("transaction_id").isNull() | F.col("audit_id").isNull())
+    return alone.select(
+        F.col("transaction_id").isNull().alias("is_audit"),
+        F.coalesce("transaction_id", "audit_id").alias("id"),
+        F.coalesce(ledger["type"], audit["type"]).alias("type"),
+        F.coalesce(ledger["amount"], audit["amount"]).alias("amount"),
+        F.coalesce(ledger["transaction_date"], audit["transaction_date"]).alias("date"),
+        F.coalesce("owner_id", "initiator_id").alias("client_id"),
+    ).withColumn("at", F.unix_micros(F.col("date").cast("timestamp")))
 
 
 def _choices(rows: DataFrame, tolerance: int) -> DataFrame:

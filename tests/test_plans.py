@@ -5,8 +5,9 @@ import os
 import pytest
 
 from ledgerlake import schema
-from ledgerlake.operators import fraud
+from ledgerlake.operators import fraud, near_matches
 from ledgerlake.plans import jobs
+from ledgerlake.sources.tables import open_bank
 
 
 def executed_plan(df) -> str:
@@ -75,3 +76,8 @@ def test_running_flow_has_as_many_tasks_as_its_rows_need(spark, sample, monkeypa
 def test_key_check_compares_whole_rows_of_repeated_keys_only(spark, sample):
     plan = executed_plan(jobs.check_primary_keys(spark, sample))
     assert plan.count("BroadcastHashJoin") >= len(schema.TABLES) and "SortMergeJoin" not in plan
+
+
+def test_unmatched_operations_read_the_audit_trail_for_one_join_only(spark, sample):
+    plan = executed_plan(near_matches.unmatched_operations(open_bank(spark, sample)))
+    assert plan.count("FullOuter") == 1 and "LeftAnti" not in plan
