@@ -132,6 +132,29 @@ def test_toxicity_on_held_out_texts(spark):
     assert pooler.pool(None).tolist() == [0.0] * len(model.out)
 
 
+def test_toxicity_is_learnt_from_all_labelled_texts(spark):
+    """One insult stands only in texts that a sample of 3,000 for each label would leave out."""
+    rng = random.Random(9)
+    open_ids = [r.id for r in spark.range(9000).filter(~held_out(F.col("id"))).collect()]
+    toxic = open_ids[::2]
+    usual = {r.id for r in smallest_by_hash(spark.createDataFrame([(i,) for i in toxic], "id bigint"), 3000).collect()}
+    assert 300 < len(toxic) - len(usual)
+    insults = {i: "grumplo" if i in usual else "zorkel" for i in toxic}
+    docs = spark.createDataFrame([(i, f"{words(rng, 8)} {insults.get(i, '')}", "xx") for i in open_ids], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i in insults)) for i in open_ids], "doc_id bigint, toxic int")
+    pooler = toxicity.Pooler(toxicity.fit_toxicity(docs, labels))
+    tried = [f"{words(rng, 8)} {w}".encode() for w in ("grumplo", "zorkel", "") for _ in range(20)]
+    found = pooler.model.score(np.array([pooler.pool(t) for t in tried])) >= 0.5
+    assert found.tolist() == [True] * 40 + [False] * 20
+
+
+def test_toxicity_needs_both_labels(spark):
+    docs = spark.createDataFrame([(i, "fine words" if i % 2 else "zorkel", None) for i in range(6)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(6)] + [(None, 1), (3, None)], "doc_id bigint, toxic int")
+    assert toxicity.fit_toxicity(docs, labels) is not None
+    assert toxicity.fit_toxicity(docs, labels.filter("toxic = 1")) is None
+
+
 def test_long_texts_pool_the_same_in_pieces(monkeypatch):
     rng = random.Random(8)
     model = toxicity.fit_texts([b"good words here", b"awful words here"], np.array([0, 1]), epochs=1)
