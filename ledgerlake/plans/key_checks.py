@@ -17,7 +17,7 @@ from ledgerlake import schema
 from ledgerlake.functions.text import ci_ai
 from ledgerlake.operators.integrity import VIOLATION_COLUMNS
 from ledgerlake.plans.parallel import map_jobs
-from ledgerlake.session import ensure_checkpoint_dir
+from ledgerlake.session import ensure_checkpoint_dir, new_run_dir
 from ledgerlake.sources import writers
 from ledgerlake.sources.tables import Bank
 
@@ -69,11 +69,18 @@ class KeySet:
         writers.append_batch(placed, self.path, slice_id, partition_by=["folder"])
 
 
+def _checked_columns(rows: DataFrame, table: str) -> DataFrame:
+    """The keys and references of ``rows``, and a hash of each whole row."""
+    others = [c for t, c, *_ in (*schema.UNIQUE_KEYS, *schema.FOREIGN_KEYS) if t == table]
+    return rows.select(*dict.fromkeys([schema.key_column(table), *others]), F.xxhash64(*rows.columns).alias("variant"))
+
+
 def _keyed(rows: DataFrame, table: str, column: str) -> DataFrame:
     key = schema.key_column(table)
-    variant = F.xxhash64(*rows.columns) if column == key else F.lit(0).cast("bigint")
+    variant = F.col("variant") if column == key else F.lit(0).cast("bigint")
     found = rows.select(F.col(column).alias("key"), F.col(key).cast("bigint").alias("row_id"), variant.alias("variant"))
-    return found.dropna().distinct()
+    # Repeated numbers do no harm.  Text goes to many folders, so it is shuffled into fewer tasks, which write fewer files.
+    return found.dropna().distinct() if dict(schema.COLUMNS[table])[column] == "string" else found.dropna()
 
 
 def _findings(rows: DataFrame, table: str, rule: str, column: str) -> DataFrame:
@@ -82,13 +89,20 @@ def _findings(rows: DataFrame, table: str, rule: str, column: str) -> DataFrame:
 
 
 def _shared_keys(new: DataFrame, keys: KeySet, table: str, column: str, slice_id: str) -> DataFrame:
-    """Rows that break a key because of ``new``: other rows of theirs, or earlier ones, have the same key."""
+    """Rows that break a key because of ``new``: other rows of theirs, or earlier ones, have the same key.
+
+    The keys that repeat are written first: their size is then known, so while
+    they are few, Spark finds their rows without shuffling all others.
+    """
     earlier = keys.stored(new, slice_id)
     rows = new if earlier is None else new.unionByName(earlier)
     rows = rows.withColumn("k", ci_ai("key") if keys.is_text else F.col("key"))
     primary = column == schema.key_column(table)
     differs = "variant" if primary else "row_id"
     shared = rows.groupBy("k").agg(F.min(differs).alias("a"), F.max(differs).alias("z")).filter("a <> z").select("k")
+    path = new_run_dir(keys.spark, "repeated-keys")
+    shared.write.parquet(path)
+    shared = keys.spark.read.parquet(path)
     return _findings(rows.join(shared, "k", "left_semi"), table, "primary_key" if primary else "unique", column)
 
 
@@ -101,7 +115,7 @@ def check_slice(b: Bank, new: dict[str, DataFrame], root: str, slice_id: str) ->
     if writers.has_commit_tagged(b.spark, f"{root}/open", slice_id):
         return
     ensure_checkpoint_dir(b.spark)
-    new = dict(zip(new, map_jobs(lambda rows: rows.distinct().checkpoint(), new.values()), strict=True))
+    new = dict(zip(new, map_jobs(lambda of: _checked_columns(of[1], of[0]).checkpoint(), new.items()), strict=True))
 
     def check_key(of: tuple[str, str]) -> DataFrame:
         table, column = of
@@ -131,11 +145,11 @@ def check_slice(b: Bank, new: dict[str, DataFrame], root: str, slice_id: str) ->
     writers.append_batch(_union([b.spark.createDataFrame([], FINDING), *findings]), f"{root}/findings", slice_id)
 
     # This slice's transactions are stored by now, so one look at the stored keys answers for all.
-    still_open = _union(waiting).distinct().checkpoint()
+    still_open = _union(waiting)
     arrived = KeySet(b, root, "ledger_txn", "id").stored(still_open.select(F.col("parent").alias("key")), slice_id="")
     if arrived is not None:
-        still_open = still_open.join(arrived.select(F.col("key").alias("parent")).distinct(), "parent", "left_anti")
-    writers.commit_table(still_open.select("table_name", "column_name", "row_id", "parent"), f"{root}/open", tag=slice_id)
+        still_open = still_open.join(arrived.select(F.col("key").alias("parent")), "parent", "left_anti")
+    writers.commit_table(still_open.select("table_name", "column_name", "row_id", "parent").distinct(), f"{root}/open", tag=slice_id)
 
 
 def key_report(b: Bank, root: str) -> DataFrame:

@@ -57,6 +57,18 @@ def test_slices_equal_a_full_check(spark, workdir, monkeypatch, seed):
     assert got == want and {rule for _, rule, _, _ in want} == {"primary_key", "unique", "foreign_key"}
 
 
+def test_whole_rows_are_not_shuffled(spark, workdir, monkeypatch):
+    """Of a slice, only keys, references and a hash of each row are kept, and that without a shuffle."""
+    kept, checkpoint = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a: kept.append(df) or checkpoint(df, *a))
+    rows = {"ledger_txn": [txn(1, 1, 1, 5), txn(1, 1, 1, 5), txn(2, 1, 1, 6)]}
+    b = bank(spark, **rows, account=[account(1, 1)], bank_user=[user(1)])
+    key_checks.check_slice(b, {"ledger_txn": frame(spark, "ledger_txn", rows["ledger_txn"])}, workdir, "0")
+    assert key_checks.key_report(b, workdir).count() == 0
+    assert [df.columns for df in kept] == [["id", "account_id", "type_id", "variant"]]
+    assert "Exchange" not in kept[0]._jdf.queryExecution().toString()
+
+
 def test_only_touched_folders_are_read(spark, workdir, monkeypatch):
     monkeypatch.setattr(key_checks, "KEYS_PER_FOLDER", 10)
     b = bank(spark, account=[account(1, 1)])
