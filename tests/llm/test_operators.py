@@ -325,6 +325,17 @@ def test_changed_passages_made_of_common_phrases(spark):
     assert found == {n + i for n in range(0, 800, 100) for i in range(2)}
 
 
+def test_changed_passages_made_of_long_common_phrases(spark):
+    """Every equal run of two texts' changed passage also stands in sixty other texts, each time among other words."""
+    rng, rows = random.Random(19), []
+    for n in range(0, 800, 100):
+        runs = [words(rng, 22) for _ in range(3)]
+        rows += [(n + i, f"{words(rng, 30)} {f' {x} '.join(runs)} {words(rng, 30)}", 0) for i, x in enumerate(("one", "other"))]
+        rows += [(n + i, " ".join(f"{words(rng, 70)} {x}" for x in rng.sample(runs, 3)), 0) for i in range(2, 62)]
+    found = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {n + i for n in range(0, 800, 100) for i in range(2)}
+
+
 def test_changes_near_the_ends_of_short_passages(spark):
     rng, rows = random.Random(16), []
     for n in range(0, 80, 2):
